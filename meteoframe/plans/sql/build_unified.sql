@@ -1,4 +1,5 @@
 -- The unified daily record: rollups merged with linked daily values, one row per station-day.
+-- Statements are written for a DuckDB session of any time zone.
 WITH zones AS (SELECT Station_ID, min(local_timezone) AS zone FROM subdaily_meta GROUP BY Station_ID),
 r AS (
     SELECT o.Station_ID, CAST(timezone(coalesce(z.zone, 'UTC'), o.Date_Time_Local) AS DATE) AS date,

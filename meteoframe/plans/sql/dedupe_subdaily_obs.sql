@@ -1,2 +1,2 @@
--- Distinct readings over every column.
+-- Distinct readings over every column (NaN equals NaN, null equals null).
 SELECT DISTINCT * FROM subdaily_obs

@@ -3,8 +3,8 @@ WITH d AS (SELECT * FROM subdaily_obs QUALIFY row_number() OVER (PARTITION BY St
 span AS (SELECT Station_ID, min(t) AS f, max(t) AS l FROM v GROUP BY Station_ID),
 hours AS (
     SELECT Station_ID, unnest(generate_series(
-        CASE WHEN date_trunc('hour', f) = f THEN f ELSE date_trunc('hour', f) + INTERVAL 1 HOUR END,
-        date_trunc('hour', l), INTERVAL 1 HOUR)) AS hour
+        CASE WHEN to_timestamp(floor(epoch(f) / 3600) * 3600) = f THEN f ELSE to_timestamp(floor(epoch(f) / 3600) * 3600) + INTERVAL 1 HOUR END,
+        to_timestamp(floor(epoch(l) / 3600) * 3600), INTERVAL 1 HOUR)) AS hour
     FROM span
 ), before AS (
     SELECT h.Station_ID, h.hour, p.t AS t0, p.air_temp AS v0
