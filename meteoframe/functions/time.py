@@ -1,8 +1,8 @@
 """Date and time-zone expressions that give the same answer in every session zone.
 
 Instants are stored as ``TIMESTAMP`` (UTC). Wall clocks are ``TIMESTAMP_NTZ``.
-Spark's ``convert_timezone`` reads an instant through the *session* zone, so
-the UTC wall clock is built from epoch microseconds instead.
+Casting an instant to a wall clock (or ``convert_timezone``) goes through the
+*session* zone, so wall clocks are built from epoch microseconds instead.
 """
 
 from __future__ import annotations
@@ -36,9 +36,13 @@ def utc_wall_clock(instant) -> Column:
 
 
 def local_wall_clock(instant, zone) -> Column:
-    """The clock reading of an instant in ``zone`` (a column or a zone name)."""
-    return F.convert_timezone(F.lit("UTC"), as_column(zone, literal=True),
-                              utc_wall_clock(instant))
+    """The clock reading of an instant in ``zone`` (a column or a zone name).
+
+    ``from_utc_timestamp`` shifts the instant's epoch microseconds by the
+    zone's offset at that instant without reading the session zone; the shifted
+    value is then read as a UTC clock.
+    """
+    return utc_wall_clock(F.from_utc_timestamp(as_column(instant), as_column(zone, literal=True)))
 
 
 def local_date(instant, zone) -> Column:
