@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from meteoframe.functions.numeric import is_measured, nan_to_null
 from meteoframe.functions.time import (
-    floor_utc_hour,
     hours_between,
     local_day_seconds,
     local_wall_clock,
