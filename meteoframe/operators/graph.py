@@ -1,9 +1,9 @@
-"""Connected components of a two-sided station graph by iterative min-label propagation.
+"""Connected components by hooking and pointer jumping.
 
-Each round is two joins and two aggregations over the edges, and the labels
-are checkpointed every round, so a lost executor never replays the whole
-iteration history. Rounds stop when no label changes; their number is bounded
-by the graph's diameter.
+Each round points every node at its smallest neighbour, follows these pointers to
+their ends by doubling, and joins the edges' ends that have met. A chain of n links
+needs about log n joins. Every step is checkpointed, so a lost executor never
+replays the rounds before.
 """
 
 from __future__ import annotations
@@ -11,33 +11,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Stop after this many rounds even if labels still move (a safety bound).
-MAX_ROUNDS = 100
+
+def _followed(parents: DataFrame) -> DataFrame:
+    """``parents`` (node, parent) with each parent replaced by the end of its chain."""
+    while True:
+        above = parents.select(F.col("node").alias("parent"), F.col("parent").alias("above"))
+        parents = (parents.join(above, "parent")
+                   .select("node", F.col("above").alias("parent"), (F.col("above") != F.col("parent")).alias("moved"))
+                   .checkpoint())
+        moved = parents.filter("moved").limit(1).count()
+        parents = parents.drop("moved")
+        if not moved:
+            return parents
 
 
-def min_label_components(edges: DataFrame, left_nodes: DataFrame,
-                         max_rounds: int = MAX_ROUNDS) -> tuple[DataFrame, DataFrame]:
-    """Labels of a bipartite graph: each component takes its smallest left node.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``(node, component)`` for every node of ``edges`` (left, right).
 
-    ``edges`` has columns ``(left, right)``; ``left_nodes`` has ``left``. Returns
-    ``(left, label)`` for every left node and ``(right, label)`` for every right
-    node that has an edge.
+    A component is named for its smallest node. Edges with a null end are left out.
     """
-    labels = left_nodes.select("left").distinct().withColumn("label", F.col("left")).checkpoint()
-    right_labels = None
-    for _ in range(max_rounds):
-        right_labels = (edges.join(labels, "left").groupBy("right")
-                        .agg(F.min("label").alias("label")))
-        pulled = (edges.join(right_labels, "right").groupBy("left")
-                  .agg(F.min("label").alias("_pulled")))
-        updated = (labels.join(pulled, "left", "left")
-                   .select("left", F.least("label", "_pulled").alias("label"),
-                           (F.col("_pulled") < F.col("label")).alias("_moved"))
-                   .checkpoint())
-        moved = updated.filter(F.col("_moved")).limit(1).count() > 0
-        labels = updated.drop("_moved")
-        if not moved:
-            break
-    right_labels = (edges.join(labels, "left").groupBy("right")
-                    .agg(F.min("label").alias("label")))
-    return labels, right_labels
+    left = (edges.select("left", "right").union(edges.select("right", "left"))
+            .filter("left IS NOT NULL AND right IS NOT NULL").distinct().checkpoint())
+    labels = None
+    while True:
+        parents = _followed(left.groupBy("left").agg(F.min("right").alias("right"))
+                            .select(F.col("left").alias("node"), F.least("left", "right").alias("parent"))
+                            .checkpoint())
+        if labels is None:
+            labels = parents.withColumnRenamed("parent", "component")
+        else:
+            labels = (labels.join(parents.withColumnRenamed("node", "component"), "component", "left")
+                      .select("node", F.coalesce("parent", "component").alias("component"))).checkpoint()
+        ends = parents.withColumnRenamed("parent", "end")
+        left = (left.join(ends.toDF("left", "new_left"), "left").join(ends.toDF("right", "new_right"), "right")
+                .filter("new_left != new_right")
+                .select(F.col("new_left").alias("left"), F.col("new_right").alias("right"))
+                .distinct().checkpoint())
+        if left.isEmpty():
+            return labels

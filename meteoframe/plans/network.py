@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteoframe.functions.geo import FEET_TO_METRES, haversine_km
-from meteoframe.operators.graph import min_label_components
+from meteoframe.operators.graph import connected_components
 from meteoframe.operators.joins import broadcast_if_small, linked_pairs
 from meteoframe.operators.merge import merge_daily_repeats
 from meteoframe.operators.rollup import rollup_daily
@@ -125,14 +125,17 @@ def neighbor_gap_fill(daily_obs: DataFrame, daily_meta: DataFrame,
 
 def linked_station_groups(crosswalk: DataFrame) -> DataFrame:
     """Stations grouped by crosswalk links, directly or through shared partners."""
-    edges = linked_pairs(crosswalk).select(F.col(STATION_ID).alias("left"),
-                                           F.col(GHCN_ID).alias("right"))
-    stations = crosswalk.select(F.col(STATION_ID).alias("left")).distinct()
-    left, right = min_label_components(edges, stations)
-    nodes = (left.select(F.col("left").alias("node_id"), F.lit("subdaily").alias("kind"),
-                         F.col("label").alias("group_id"))
-             .unionByName(right.select(F.col("right").alias("node_id"), F.lit("daily").alias("kind"),
-                                       F.col("label").alias("group_id"))))
+    # Sub-daily stations sort first, so a group is named for its smallest one.
+    node = lambda order, column: F.struct(F.lit(order).alias("order"), F.col(column).alias("id"))
+    edges = linked_pairs(crosswalk).filter(F.col(STATION_ID).isNotNull()).select(
+        node(0, STATION_ID).alias("left"), node(1, GHCN_ID).alias("right"))
+    linked = connected_components(edges)
+    alone = (crosswalk.select(node(0, STATION_ID).alias("node")).filter("node.id IS NOT NULL").distinct()
+             .join(linked, "node", "left_anti").withColumn("component", F.col("node")))
+    nodes = linked.unionByName(alone).select(
+        F.col("node.id").alias("node_id"),
+        F.when(F.col("node.order") == 0, "subdaily").otherwise("daily").alias("kind"),
+        F.col("component.id").alias("group_id"))
     sizes = nodes.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
     return nodes.join(sizes, "group_id").select("node_id", "kind", "group_id", "group_size")
 

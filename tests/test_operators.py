@@ -126,3 +126,13 @@ def test_components_match_union_find(spark):
     got = {("s", r["left"]): r["label"] for r in left.collect()}
     got.update({("g", r["right"]): r["label"] for r in right.collect()})
     assert got == want
+
+
+def test_components_of_a_long_chain_and_a_star(spark):
+    from meteoframe.operators.graph import connected_components
+
+    chain = [(i, i + 1) for i in range(300)]
+    star = [(1000 + i, 5000) for i in range(40)] + [(5000, 5000), (None, 7)]
+    found = dict(map(tuple, connected_components(
+        spark.createDataFrame(chain + star, "left long, right long")).collect()))
+    assert found == {**{i: 0 for i in range(301)}, **{1000 + i: 1000 for i in range(40)}, 5000: 1000}
