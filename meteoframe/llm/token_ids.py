@@ -2,20 +2,25 @@
 
 A tokenizer that splits text before merging never joins characters across a cut
 between a word and the white space after it. Texts are therefore encoded in units
-of white space plus word, and a task remembers the ids of units it has seen.
+of white space plus word, without the punctuation behind it, and a worker remembers the
+ids of units it has met lately.
 """
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Callable
+from functools import lru_cache
 
 import numpy as np
 
 from meteoframe.llm.text_arrays import BYTE_BASE, BYTE_CODES, Texts, span_hashes
 
-#: Units a task remembers; beyond this it starts afresh.
-MAX_REMEMBERED = 400_000
+#: Units of one generation; a worker remembers the current one and the one before.
+REMEMBERED_UNITS = 400_000
+#: Punctuation that starts a unit of its own behind a letter.
+PUNCTUATION = b".,;:!?*$%&#"
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -24,8 +29,8 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
-def _unit_starts(texts: Texts) -> np.ndarray:
-    """Where white space follows a word, and where rows start.
+def _unit_starts(texts: Texts, stops: np.ndarray) -> np.ndarray:
+    """Where white space follows a word or one of ``stops`` a letter, and where rows start.
 
     White space outside ASCII can form one run with what follows it, so there
     is no cut behind the code blocks that hold such characters.
@@ -38,20 +43,27 @@ def _unit_starts(texts: Texts) -> np.ndarray:
     lead = data[:-3].astype(np.uint16) << 8 | data[1:-2]
     wide[3:] |= np.isin(lead, (0xE19A, 0xE280, 0xE281, 0xE380))
     cut &= ~wide
+    letter = (data[:-1] | 0x20) - np.uint8(97) < 26
+    cut[1:] |= letter & stops[data[1:]]
     cut[texts.offsets[:-1][texts.offsets[:-1] < len(data)]] = True
     return np.flatnonzero(cut)
 
 
+@lru_cache(maxsize=2)
 def unit_encoder(definition: str) -> Callable[[Texts], tuple[np.ndarray, np.ndarray]]:
     """A function from texts to all their ids and the number of ids before each row."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(definition)
-    known: dict[bytes, bytes] = {}
+    # A token that the tokenizer looks for in raw text must not be cut.
+    whole = "".join(t["content"] for t in json.loads(definition).get("added_tokens") or ()).encode()
+    stops = np.isin(np.arange(256), [c for c in PUNCTUATION if c not in whole])
+    recent: dict[bytes, bytes] = {}
+    older: dict[bytes, bytes] = {}
 
     def encode(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        starts = _unit_starts(texts)
+        starts = _unit_starts(texts, stops)
         if not len(starts):
             return np.zeros(0, np.uint32), np.zeros(len(texts) + 1, np.int64)
         ends = np.append(starts[1:], len(texts.data))
@@ -59,14 +71,17 @@ def unit_encoder(definition: str) -> Callable[[Texts], tuple[np.ndarray, np.ndar
         _, firsts, unit = np.unique(hashes, return_index=True, return_inverse=True)
         raw = texts.data.tobytes()
         units = [raw[a:b] for a, b in zip(starts[firsts].tolist(), ends[firsts].tolist())]
-        if len(known) > MAX_REMEMBERED:
-            known.clear()
-        fresh = [u for u in units if u not in known]
+        if len(recent) > REMEMBERED_UNITS:
+            older.clear()
+            older.update(recent)
+            recent.clear()
+        recent.update((u, older[u]) for u in units if u in older and u not in recent)
+        fresh = [u for u in units if u not in recent]
         for i in range(0, len(fresh), 4096):
             part = fresh[i:i + 4096]
             coded = tokenizer.encode_batch([u.decode() for u in part], add_special_tokens=False)
-            known.update((u, np.array(c.ids, np.uint32).tobytes()) for u, c in zip(part, coded))
-        coded = [known[u] for u in units]
+            recent.update((u, np.array(c.ids, np.uint32).tobytes()) for u, c in zip(part, coded))
+        coded = [recent[u] for u in units]
         lengths = np.array([len(c) // 4 for c in coded])
         ids = np.frombuffer(b"".join(coded), np.uint32)
         before = np.concatenate([[0], np.cumsum(lengths)])[:-1]
