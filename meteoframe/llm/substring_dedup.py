@@ -128,14 +128,13 @@ def later_passages(docs: DataFrame, window: int = WINDOW_WORDS, text: str = "tex
     """Passages that also start in a document with a smaller id.
 
     ``docs`` has ``_doc`` (long) and ``_key`` (long) that name a row. The result has
-    them and ``starts``, a list of blocks of 32-bit word numbers at which such
-    passages start. Within a chunk of rows, a passage is sent on only for the
+    them and ``starts``, the 32-bit word numbers at which such passages start. Within a chunk of rows, a passage is sent on only for the
     smallest document that has it; the others are decided there, so a passage of
     very many documents does not meet in one task.
     """
     found, again, segment_bits, size_bits = _block_filters(docs, text, window // 2)
     filters = docs.sparkSession.sparkContext.broadcast((found, again))
-    buckets = 4 * shuffle_partitions(docs)
+    buckets = shuffle_partitions(docs)
 
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -170,15 +169,29 @@ def later_passages(docs: DataFrame, window: int = WINDOW_WORDS, text: str = "tex
         later = known.copy()
         later[~known] = _later_copies(ids[rows[~known]], blob("h1", np.uint64), blob("h2", np.uint32))
         rows, at = rows[later], at[later]
-        found = [(row, at[part].tobytes()) for row, part in _grouped(rows)]
-        own = np.array([row for row, _ in found], np.int64)
-        return pa.table({"_doc": ids[own], "_key": keys[own], "starts": pa.array([s for _, s in found], pa.binary())})
-
+        target = keys[rows] % buckets
+        parts = list(_grouped(target))
+        return pa.table({"target": pa.array([t for t, _ in parts], pa.int64()),
+                         **{name: pa.array([values[part].tobytes() for _, part in parts], pa.binary())
+                            for name, values in (("docs", ids[rows]), ("keys", keys[rows]), ("at", at))}})
+
+    def gather(table: pa.Table) -> pa.Table:
+        ids, keys, at = (_joined(table[c], kind) for c, kind in
+                         (("docs", np.int64), ("keys", np.int64), ("at", np.uint32)))
+        order = np.lexsort((keys, ids))
+        ids, keys, at = ids[order], keys[order], at[order]
+        cuts = np.flatnonzero((ids[1:] != ids[:-1]) | (keys[1:] != keys[:-1])) + 1
+        first = np.concatenate([[0], cuts])
+        return pa.table({"_doc": ids[first], "_key": keys[first],
+                         "starts": pa.array([part.tobytes() for part in np.split(at, cuts)], pa.binary())})
+
+    # Found passages travel packed, both to the tasks that compare them and back to
+    # their documents, so the number of rows does not depend on their number.
     return (docs.select("_doc", "_key", text)
             .mapInArrow(passages, "bucket int, known boolean, docs binary, keys binary, row binary, "
                                   "start binary, h1 binary, h2 binary")
-            .groupBy("bucket").applyInArrow(resolve, "_doc long, _key long, starts binary")
-            .groupBy("_doc", "_key").agg(F.collect_list("starts").alias("starts")))
+            .groupBy("bucket").applyInArrow(resolve, "target long, docs binary, keys binary, at binary")
+            .groupBy("target").applyInArrow(gather, "_doc long, _key long, starts binary"))
 
 
 def drop_shared_passages(docs: DataFrame, window: int = WINDOW_WORDS, doc_id: str = "doc_id",
@@ -208,8 +221,8 @@ def drop_shared_passages(docs: DataFrame, window: int = WINDOW_WORDS, doc_id: st
                 n = len(texts.word_starts)
                 edges = np.zeros(n + 1, np.int64)
                 for row in range(len(texts)):
-                    if blocks := starts[first + row]:
-                        at = np.frombuffer(b"".join(blocks), np.uint32) + texts.word_offsets[row]
+                    if starts[first + row]:
+                        at = np.frombuffer(starts[first + row], np.uint32) + texts.word_offsets[row]
                         edges[at] += 1
                         edges[at + window] -= 1
                 gone = np.cumsum(edges)[:n] > 0
