@@ -2,9 +2,10 @@
 
 Two sets with a Jaccard similarity of at least ``t`` share an element among the first
 ``n - ceil(t n) + 1`` of each, in whatever order all elements are put, as long as it is
-one order for all sets. The join uses several orders. An inverted index over the
-prefixes in the first order proposes pairs; a pair is compared in full only if its
-prefixes also meet in every other order.
+one order for all sets. If both prefixes are k - 1 longer, they share k elements. The
+join uses several orders. An inverted index over longer prefixes in the first order
+proposes pairs, of sets that share enough of theirs with others; a pair is compared in
+full only if its prefixes also meet in every other order.
 
 Groups matter here, not all pairs. Documents with equal sets count as one set from the
 start. In each list of the index, the set that shares most of its prefix with others
@@ -67,8 +68,16 @@ def prefix_length(n: int, percent: int) -> int:
     return n - -(-percent * n // 100) + 1
 
 
+def least_shared(n):
+    """Elements that a set of ``n`` must share in its longer prefix with one of that size or more."""
+    return n // 10 + 1
+
+
 class Orders:
-    """The orders of all elements: by frequency, then by a hash of each order's own."""
+    """The orders of all elements: by frequency, then by a hash of each order's own.
+
+    The first order, which has no seed, gives the longer prefixes.
+    """
 
     def __init__(self, frequent: np.ndarray, counts: np.ndarray):
         by_hash = np.argsort(frequent)
@@ -80,7 +89,8 @@ class Orders:
         at[at == len(self.frequent)] = 0
         common = self.frequent[at] == shingles if len(self.frequent) else np.zeros(len(shingles), bool)
         order = np.lexsort((keys, np.where(common, self.counts[at], 0))) if common.any() else np.argsort(keys)
-        return shingles[order[:prefix_length(len(shingles), percent)]]
+        more = least_shared(len(shingles)) - 1 if seed is None else 0
+        return shingles[order[:prefix_length(len(shingles), percent) + more]]
 
 
 def _document_sets(docs: DataFrame, words: int) -> DataFrame:
@@ -208,12 +218,19 @@ def _linked(pairs: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
     return beside(met, "shingles").mapInArrow(alike, "left long, right long")
 
 
+def _with_enough_shared(index: DataFrame, percent: int) -> DataFrame:
+    """Rows of sets that can have a partner, with the share of the set that others have too."""
+    smallest_partner = F.ceil(F.col("n") * percent / 100)
+    shared = (index.groupBy("set", "n").agg(F.count("*").alias("shared"))
+              .filter(F.col("shared") >= F.floor(smallest_partner / 10) + 1)
+              .select("set", (F.col("shared") / F.col("n")).alias("share")))
+    return index.join(shared, "set")
+
+
 def linked_sets(index: DataFrame, contents: DataFrame, percent: int) -> DataFrame | None:
     """``(node, component)`` of all sets that have a link, from the lists of the index."""
     similar = F.least("n", "other_n") * 100 >= F.greatest("n", "other_n") * percent
-    shared = index.groupBy("set").agg(F.count("*").alias("shared"))
-    lists = (index.join(shared, "set")
-             .select("element", "set", "n", (F.col("shared") / F.col("n")).alias("share"), F.col("set").alias("label")))
+    lists = index.withColumn("label", F.col("set"))
     links, labels = None, None
     for round_no in range(MIDDLE_ROUNDS + 1):
         lists = stored(lists, "similar-lists")
@@ -227,7 +244,12 @@ def linked_sets(index: DataFrame, contents: DataFrame, percent: int) -> DataFram
             others = lists.join(middle, "element", "left_semi").select(
                 "element", F.col("set").alias("other"), F.col("n").alias("other_n"), F.col("label").alias("other_label"))
         pairs = (lists.join(others, "element").filter((F.col("label") != F.col("other_label")) & similar)
-                 .select(F.least("set", "other").alias("left"), F.greatest("set", "other").alias("right")).distinct())
+                 .groupBy(F.least("set", "other").alias("left"), F.greatest("set", "other").alias("right"))
+                 .agg(F.count("*").alias("met"), F.min(F.least("n", "other_n")).alias("n")))
+        if round_no == MIDDLE_ROUNDS:
+            # Sets not compared so far still stand together in every list that they share.
+            pairs = pairs.filter(F.col("met") >= F.floor(F.col("n") / 10) + 1)
+        pairs = pairs.select("left", "right")
         found = stored(_linked(pairs, contents, percent), "similar-links")
         links = found if links is None else links.union(found)
         labels = connected_components(links)
@@ -252,7 +274,8 @@ def similar_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = P
     rows = docs.select(F.col(doc_id).cast("long").alias("_doc"), F.xxhash64(text).alias("_key"), F.col(text).alias("text"))
     described = stored(_document_sets(rows, words), "document-sets")
     orders = docs.sparkSession.sparkContext.broadcast(_orders(described))
-    index = stored(_shared_elements(rows, orders, words, percent), "similar-index")
+    index = stored(_shared_elements(rows, orders, words, percent), "shared-elements")
+    index = stored(_with_enough_shared(index, percent), "similar-index")
     firsts = described.filter("set IS NOT NULL").groupBy("set").agg(F.min(F.struct("_doc", "_key")).alias("first"))
     wanted = firsts.join(index.select("set").distinct(), "set", "left_semi").select("first._doc", "first._key")
     same_row = rows["_doc"].eqNullSafe(wanted["_doc"]) & (rows["_key"] == wanted["_key"])

@@ -51,8 +51,15 @@ def unpack_values(control: bytes, data: bytes, n: int) -> np.ndarray:
     return out.view("<u4").reshape(-1)
 
 
-def tokenized(docs: DataFrame, tokenizer: str, end_id: int, doc_id: str, text: str) -> DataFrame:
-    """``doc_id`` and ``ids`` (little-endian unsigned 32-bit) with the end id, of every row."""
+def narrowest(tokenizer: str, end_id: int) -> str:
+    """The smallest number type that holds every id of the tokenizer and the end id."""
+    from tokenizers import Tokenizer
+
+    return "<u2" if max(end_id, *Tokenizer.from_str(tokenizer).get_vocab().values()) < 1 << 16 else "<u4"
+
+
+def tokenized(docs: DataFrame, tokenizer: str, end_id: int, number: str, doc_id: str, text: str) -> DataFrame:
+    """``doc_id`` and ``ids``, as values of type ``number``, with the end id, of every row."""
     kind = docs.schema[doc_id].dataType.simpleString()
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
@@ -61,8 +68,8 @@ def tokenized(docs: DataFrame, tokenizer: str, end_id: int, doc_id: str, text: s
         for batch in batches:
             for first, texts in text_chunks(batch, "text"):
                 ids, before = encode(texts)
-                raw = np.insert(ids, before[1:], end_id).astype("<u4").tobytes()
-                cuts = (4 * (before + np.arange(len(before)))).tolist()
+                raw = np.insert(ids, before[1:], end_id).astype(number).tobytes()
+                cuts = (np.dtype(number).itemsize * (before + np.arange(len(before)))).tolist()
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(first, len(texts)),
                      pa.array([raw[a:b] for a, b in zip(cuts, cuts[1:])], pa.binary())], names=["doc_id", "ids"])
@@ -71,14 +78,14 @@ def tokenized(docs: DataFrame, tokenizer: str, end_id: int, doc_id: str, text: s
             .mapInArrow(encode_rows, f"doc_id {kind}, ids binary"))
 
 
-def _id_counts(rows: DataFrame) -> DataFrame:
+def _id_counts(rows: DataFrame, number: str) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(0, np.int64)
         for batch in batches:
-            for ids in batch.column("ids"):
-                more = np.bincount(np.frombuffer(ids.as_buffer(), "<u4"), minlength=len(counts))
-                more[:len(counts)] += counts
-                counts = more
+            ids = np.frombuffer(b"".join(batch.column("ids").to_pylist()), number)
+            more = np.bincount(ids, minlength=len(counts))
+            more[:len(counts)] += counts
+            counts = more
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["id", "n"])
 
@@ -94,8 +101,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, d
     rows are written each for itself. The table of ranks is as long as the
     tokenizer's vocabulary.
     """
-    rows = stored(tokenized(docs, tokenizer, end_id, doc_id, text), "token-ids")
-    ranked = [r["id"] for r in _id_counts(rows).orderBy(F.desc("n"), "id").collect()]
+    number = narrowest(tokenizer, end_id)
+    width = np.dtype(number).itemsize
+    rows = stored(tokenized(docs, tokenizer, end_id, number, doc_id, text), "token-ids")
+    ranked = [r["id"] for r in _id_counts(rows, number).orderBy(F.desc("n"), "id").collect()]
     spark = docs.sparkSession
     spark.createDataFrame(list(enumerate(ranked)), "rank long, id long").coalesce(1).write.parquet(f"{path}/ranks")
     rank_of = np.zeros(max(ranked, default=0) + 1, np.uint32)
@@ -105,11 +114,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, d
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start, shard = 0, TaskContext.get().partitionId()
         for batch in batches:
-            sizes = np.array([len(ids.as_buffer()) // 4 for ids in batch.column("ids")])
+            sizes = np.array([len(ids) // width for ids in batch.column("ids").to_pylist()])
             block = np.cumsum(sizes) // BLOCK_IDS
             cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(sizes)]
             for a, b in zip(cuts, cuts[1:]):
-                ids = np.frombuffer(b"".join(batch.column("ids").slice(a, b - a).to_pylist()), "<u4")
+                ids = np.frombuffer(b"".join(batch.column("ids").slice(a, b - a).to_pylist()), number)
                 control, data = pack_values(ranks.value[ids])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([shard]), pa.array([start]),
