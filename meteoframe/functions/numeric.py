@@ -14,9 +14,14 @@ def nan_to_null(value) -> Column:
     return F.nanvl(value, F.lit(None).cast("double"))
 
 
+#: A decimal number. A cast alone would also read "12d" and "1f", as program text has them.
+DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+
+
 def text_to_double(text) -> Column:
-    """Text trimmed and read as a double; blank, unparseable and NaN text is null."""
-    return nan_to_null(F.trim(as_column(text)).try_cast("double"))
+    """Text trimmed and read as a double; anything but a decimal number is null."""
+    text = F.trim(as_column(text))
+    return F.when(text.rlike(DECIMAL), text.try_cast("double"))
 
 
 def is_measured(value) -> Column:

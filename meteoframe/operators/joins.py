@@ -1,4 +1,7 @@
-"""Joins between observations, station tables and the crosswalk."""
+"""Joins between observations, station tables and the crosswalk.
+
+Small sides carry no hint: adaptive execution broadcasts them from their measured size.
+"""
 
 from __future__ import annotations
 
@@ -7,22 +10,6 @@ from pyspark.sql import functions as F
 
 from meteoframe.schemas import GHCN_ID, STATION_ID
 
-#: Largest number of rows a dimension may have to be broadcast to every task.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking that it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. A larger side is returned
-    unmarked, so the join shuffles both sides (and adaptive execution may still
-    broadcast it if its measured size turns out small).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def linked_pairs(crosswalk: DataFrame) -> DataFrame:
     """Distinct crosswalk pairs with a daily-network ID; IDs as written."""
     return (crosswalk.select(STATION_ID, GHCN_ID)
@@ -36,7 +23,7 @@ def attach_station_meta(obs: DataFrame, stations: DataFrame, key: str = STATION_
     Observations without a station row keep null attributes; stations without
     observations do not appear.
     """
-    return obs.join(broadcast_if_small(stations), key, "left")
+    return obs.join(stations, key, "left")
 
 
 def annotate_crosswalk(subdaily_meta: DataFrame, crosswalk: DataFrame) -> DataFrame:
@@ -46,13 +33,13 @@ def annotate_crosswalk(subdaily_meta: DataFrame, crosswalk: DataFrame) -> DataFr
     single row with a null ``GHCN_ID``.
     """
     return subdaily_meta.distinct().join(
-        broadcast_if_small(linked_pairs(crosswalk)), STATION_ID, "left")
+        linked_pairs(crosswalk), STATION_ID, "left")
 
 
 def restrict_to_crosswalk(daily: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Daily-network rows whose station the crosswalk names (a semi-join)."""
     ids = crosswalk.select(GHCN_ID).filter(F.col(GHCN_ID).isNotNull()).distinct()
-    return daily.join(broadcast_if_small(ids), GHCN_ID, "left_semi")
+    return daily.join(ids, GHCN_ID, "left_semi")
 
 
 def missing_stations(crosswalk: DataFrame, daily_meta: DataFrame, daily_obs: DataFrame,

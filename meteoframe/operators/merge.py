@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meteoframe.functions.numeric import nan_high_key
@@ -40,12 +40,11 @@ def latest_versions(obs: DataFrame, tie_break: str = "air_temp",
             .select(*keys, "w.*").select(*columns))
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Distinct rows over all columns (null equals null, NaN equals NaN)."""
-    return df.distinct()
+def latest_values(obs: DataFrame, measure: str) -> DataFrame:
+    """One value of ``measure`` per station and instant, by the rule of ``latest_versions``.
 
-
-def rank_rows(df: DataFrame, partition: Sequence[str], order: Sequence) -> DataFrame:
-    """Adds ``rank`` (1-based row number) within ``partition`` by ``order``."""
-    return df.withColumn("rank", F.row_number().over(
-        Window.partitionBy(*partition).orderBy(*order)))
+    Reads four columns, and both steps are hash aggregations.
+    """
+    received = obs.groupBy(STATION_ID, READING_TIME, RECEIVED_AT).agg(F.max(measure).alias(measure))
+    return received.groupBy(STATION_ID, READING_TIME).agg(
+        F.max_by(measure, F.struct(RECEIVED_AT)).alias(measure))

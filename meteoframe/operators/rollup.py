@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from meteoframe.functions.numeric import nan_to_null
 from meteoframe.functions.time import floor_utc_hour, local_date
-from meteoframe.operators.joins import broadcast_if_small
 from meteoframe.schemas import DATE, DEFAULT_ZONE, READING_TIME, STATION_ID
 
 ZONE = "zone"
@@ -30,7 +29,7 @@ def station_zones(subdaily_meta: DataFrame) -> DataFrame:
 
 def with_station_zone(obs: DataFrame, subdaily_meta: DataFrame) -> DataFrame:
     """Adds ``zone`` to readings; stations without a named zone use UTC."""
-    zones = broadcast_if_small(station_zones(subdaily_meta))
+    zones = station_zones(subdaily_meta)
     return (obs.join(zones, STATION_ID, "left")
             .withColumn(ZONE, F.coalesce(F.col(ZONE), F.lit(DEFAULT_ZONE))))
 

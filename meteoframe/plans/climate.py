@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meteoframe.operators.joins import broadcast_if_small
 from meteoframe.operators.merge import merge_daily_repeats
 from meteoframe.operators.rank import top_ranked
 from meteoframe.operators.rollup import exact_sum
@@ -214,7 +213,7 @@ def daily_station_inventory(daily_obs: DataFrame, daily_meta: DataFrame) -> Data
         F.min(DATE).alias("first_date"), F.max(DATE).alias("last_date"),
         F.count(F.lit(1)).alias("n_days"),
         *[F.count(m).alias(f"n_{m}") for m in ("tmin", "tmax", "precip", "snow")])
-    known = broadcast_if_small(daily_meta.select(GHCN_ID).distinct().withColumn("has_meta", F.lit(True)))
+    known = daily_meta.select(GHCN_ID).distinct().withColumn("has_meta", F.lit(True))
     return (counts.join(known, GHCN_ID, "left")
             .withColumn("has_meta", F.coalesce("has_meta", F.lit(False))))
 

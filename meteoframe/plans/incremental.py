@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteoframe.functions.time import utc_date
-from meteoframe.operators.joins import broadcast_if_small
 from meteoframe.operators.merge import latest_versions, merge_daily_repeats
 from meteoframe.operators.rollup import with_local_date
 from meteoframe.plans.unify import unified_observations
@@ -60,7 +59,7 @@ def stage_new_files(spark: SparkSession, lines: DataFrame, root: str) -> tuple[s
     station_lines = lines.filter(F.col("file_name").endswith(".csv"))
     new_names = (station_lines.select("file_name").distinct()
                  .join(loaded_files(spark, root).select("file_name"), "file_name", "left_anti"))
-    new_lines = station_lines.join(broadcast_if_small(new_names), "file_name", "left_semi")
+    new_lines = station_lines.join(new_names, "file_name", "left_semi")
     loaded = parse_subdaily_lines(new_lines)
     base = root.rstrip("/")
     (loaded.readings.drop("line_no").withColumn(BATCH, F.lit(batch))
@@ -88,13 +87,13 @@ def committed_readings(spark: SparkSession, root: str) -> DataFrame:
     base = root.rstrip("/")
     if not path_exists(spark, f"{base}/readings"):
         raise FileNotFoundError(f"no readings stored under {root}")
-    batches = broadcast_if_small(loaded_files(spark, root).select(BATCH).distinct())
+    batches = loaded_files(spark, root).select(BATCH).distinct()
     return spark.read.parquet(f"{base}/readings").join(batches, BATCH, "left_semi").drop(BATCH)
 
 
 def committed_stations(spark: SparkSession, root: str) -> DataFrame:
     base = root.rstrip("/")
-    batches = broadcast_if_small(loaded_files(spark, root).select(BATCH).distinct())
+    batches = loaded_files(spark, root).select(BATCH).distinct()
     return spark.read.parquet(f"{base}/stations").join(batches, BATCH, "left_semi").drop(BATCH)
 
 
@@ -109,7 +108,7 @@ def _swap_partitions(spark: SparkSession, merged: DataFrame, path: str, partitio
 
 
 def _touched(store: DataFrame, batch: DataFrame, partition: str) -> DataFrame:
-    keys = broadcast_if_small(batch.select(partition).distinct())
+    keys = batch.select(partition).distinct()
     return store.join(keys, partition, "left_semi")
 
 
@@ -176,16 +175,16 @@ def refresh_unified(spark: SparkSession, path: str, subdaily_obs: DataFrame, new
         .select(STATION_ID).distinct()
     first_time = new_rows.select(STATION_ID).distinct().join(old_stations, STATION_ID, "left_anti")
     store = spark.read.parquet(path)
-    whole = store.join(broadcast_if_small(first_time), STATION_ID, "left_semi").select(STATION_ID, DATE)
+    whole = store.join(first_time, STATION_ID, "left_semi").select(STATION_ID, DATE)
     touched = new_days.unionByName(whole).distinct().checkpoint()
 
-    stations = broadcast_if_small(touched.select(STATION_ID).distinct())
+    stations = touched.select(STATION_ID).distinct()
     recomputed = unified_observations(
         subdaily_obs.join(stations, STATION_ID, "left_semi"), subdaily_meta,
         daily_obs, crosswalk.join(stations, STATION_ID, "left_semi"))
     recomputed = recomputed.join(touched, [STATION_ID, DATE], "left_semi") \
         .withColumn(YEAR_PARTITION, F.year(DATE))
-    years = broadcast_if_small(recomputed.select(YEAR_PARTITION).distinct())
+    years = recomputed.select(YEAR_PARTITION).distinct()
     kept = (store.join(years, YEAR_PARTITION, "left_semi")
             .join(touched, [STATION_ID, DATE], "left_anti"))
     _swap_partitions(spark, kept.unionByName(recomputed.select(*kept.columns)), path, YEAR_PARTITION)

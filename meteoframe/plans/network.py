@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from meteoframe.functions.geo import FEET_TO_METRES, haversine_km
 from meteoframe.operators.graph import connected_components
-from meteoframe.operators.joins import broadcast_if_small, linked_pairs
+from meteoframe.operators.joins import linked_pairs
 from meteoframe.operators.merge import merge_daily_repeats
 from meteoframe.operators.rollup import rollup_daily
 from meteoframe.operators.spatial import nearest, pairs_within, station_locations
@@ -36,7 +36,7 @@ def linked_days(subdaily_obs: DataFrame, subdaily_meta: DataFrame, daily_obs: Da
         STATION_ID, DATE, *[F.col(m).alias(f"r_{m}") for m in ("tmin", "tmax", "precip")])
     daily = merge_daily_repeats(daily_obs).select(
         GHCN_ID, DATE, *[F.col(m).alias(f"d_{m}") for m in ("tmin", "tmax", "precip")])
-    pairs = broadcast_if_small(linked_pairs(crosswalk))
+    pairs = linked_pairs(crosswalk)
     return rolled.join(pairs, STATION_ID).join(daily, [GHCN_ID, DATE])
 
 
@@ -97,7 +97,7 @@ def crosswalk_candidates(subdaily_meta: DataFrame, daily_meta: DataFrame, crossw
     """Every sub-daily/daily station pair within ``radius_km``, marked if already linked."""
     pairs = pairs_within(station_locations(subdaily_meta, STATION_ID),
                          station_locations(daily_meta, GHCN_ID), STATION_ID, GHCN_ID, radius_km)
-    linked = broadcast_if_small(linked_pairs(crosswalk).withColumn("linked", F.lit(True)))
+    linked = linked_pairs(crosswalk).withColumn("linked", F.lit(True))
     return (pairs.join(linked, [STATION_ID, GHCN_ID], "left")
             .withColumn("linked", F.coalesce("linked", F.lit(False))))
 
@@ -113,7 +113,7 @@ def neighbor_gap_fill(daily_obs: DataFrame, daily_meta: DataFrame,
     missing = merged.filter(F.col("tmax").isNull()).select(GHCN_ID, DATE)
     known = merged.filter(F.col("tmax").isNotNull()).select(
         F.col(GHCN_ID).alias("_nbr"), DATE, F.col("tmax").alias("_t"))
-    votes = missing.join(broadcast_if_small(near), GHCN_ID).join(known, ["_nbr", DATE])
+    votes = missing.join(near, GHCN_ID).join(known, ["_nbr", DATE])
     d = F.col("distance_km")
     at_zero = d == 0
     weighted = F.sum(F.when(~at_zero, F.col("_t") / (d * d))) / F.sum(F.when(~at_zero, 1 / (d * d)))

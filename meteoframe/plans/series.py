@@ -18,8 +18,7 @@ from meteoframe.functions.time import (
     local_wall_clock,
     utc_wall_clock,
 )
-from meteoframe.operators.joins import broadcast_if_small
-from meteoframe.operators.merge import latest_versions
+from meteoframe.operators.merge import latest_values
 from meteoframe.operators.rollup import ZONE, exact_sum, with_local_date
 from meteoframe.operators.sequence import runs, with_neighbors
 from meteoframe.schemas import DATE, READING_TIME, STATION_ID
@@ -51,8 +50,8 @@ CALM_SPEED = 0.5
 
 
 def readings_by_instant(obs: DataFrame) -> DataFrame:
-    """One reading per station and instant: latest received, ties to the greatest air_temp."""
-    return latest_versions(obs, tie_break="air_temp")
+    """The air_temp of each station and instant: latest received, ties to the greatest."""
+    return latest_values(obs, "air_temp")
 
 
 def reading_gaps(obs: DataFrame, min_hours: float = GAP_HOURS) -> DataFrame:
@@ -79,7 +78,7 @@ def reporting_intervals(instants: DataFrame) -> DataFrame:
 def daily_completeness(obs: DataFrame, subdaily_meta: DataFrame) -> DataFrame:
     """Share of expected readings each station delivered on each local day."""
     instants = obs.select(STATION_ID, READING_TIME).distinct()
-    intervals = broadcast_if_small(reporting_intervals(instants))
+    intervals = reporting_intervals(instants)
     per_day = (with_local_date(instants, subdaily_meta)
                .groupBy(STATION_ID, DATE, ZONE).agg(F.count(F.lit(1)).alias("n_instants")))
     day_seconds = local_day_seconds(F.col(DATE), F.col(ZONE))
@@ -109,7 +108,7 @@ def hourly_asof_grid(obs: DataFrame, max_hours: int = ASOF_MAX_HOURS) -> DataFra
     best = offered.groupBy(STATION_ID, "_mark").agg(
         F.max_by(F.struct(F.col(READING_TIME).alias("reading_time"), "air_temp"),
                  F.col(READING_TIME)).alias("_r"))
-    last = broadcast_if_small(readings.groupBy(STATION_ID).agg(
+    last = (readings.groupBy(STATION_ID).agg(
         F.unix_micros(F.max(READING_TIME)).alias("_last")))
     return (best.join(last, STATION_ID).filter(F.col("_mark") <= F.col("_last"))
             .select(STATION_ID, F.timestamp_micros("_mark").alias("hour"),
@@ -168,9 +167,7 @@ def spike_readings(obs: DataFrame, delta: float = SPIKE_DELTA,
 
 def storm_events(obs: DataFrame, dry_hours: float = STORM_GAP_HOURS) -> DataFrame:
     """Precipitation grouped into events separated by at least ``dry_hours`` without rain."""
-    wet = (latest_versions(obs, tie_break="precip")
-           .filter(is_measured("precip") & (F.col("precip") > 0))
-           .select(STATION_ID, READING_TIME, "precip"))
+    wet = latest_values(obs, "precip").filter(is_measured("precip") & (F.col("precip") > 0))
     paired = with_neighbors(wet, [STATION_ID], READING_TIME)
     starts = (F.col(f"prev_{READING_TIME}").isNull()
               | (hours_between(READING_TIME, f"prev_{READING_TIME}") >= dry_hours))
@@ -211,7 +208,7 @@ def wind_rose(obs: DataFrame) -> DataFrame:
 
 def state_month_precip_rollup(obs: DataFrame, subdaily_meta: DataFrame) -> DataFrame:
     """Precipitation by state and UTC month, with state subtotals and a grand total."""
-    states = broadcast_if_small(subdaily_meta.groupBy(STATION_ID).agg(F.min("state").alias("state")))
+    states = subdaily_meta.groupBy(STATION_ID).agg(F.min("state").alias("state"))
     month = F.date_format(utc_wall_clock(READING_TIME), "yyyy-MM")
     rows = (obs.select(STATION_ID, READING_TIME, nan_to_null("precip").alias("precip"))
             .join(states, STATION_ID, "left").withColumn("month", month))

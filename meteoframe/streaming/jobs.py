@@ -30,7 +30,6 @@ from meteoframe.functions.time import (
     next_local_midnight,
     utc_date,
 )
-from meteoframe.operators.joins import broadcast_if_small
 from meteoframe.operators.rollup import ZONE, exact_sum, station_zones
 from meteoframe.plans.incremental import upsert_subdaily
 from meteoframe.schemas import DATE, DEFAULT_ZONE, READING_TIME, RECEIVED_AT, STATION_ID
@@ -71,7 +70,7 @@ def replace_keyed_rows(spark: SparkSession, path: str, rows: DataFrame, keys: li
     if rows.isEmpty():
         return
     if path_exists(spark, path):
-        parts = broadcast_if_small(rows.select(partition).distinct())
+        parts = rows.select(partition).distinct()
         kept = (spark.read.parquet(path).join(parts, partition, "left_semi")
                 .join(rows.select(*keys), keys, "left_anti"))
         merged = kept.unionByName(rows.select(*kept.columns))
@@ -104,7 +103,7 @@ def with_day_close(readings: DataFrame, zones: DataFrame) -> DataFrame:
 
 def late_readings(obs: DataFrame, subdaily_meta: DataFrame) -> DataFrame:
     """Readings received more than 48 hours after their local day ended."""
-    zones = broadcast_if_small(station_zones(subdaily_meta))
+    zones = station_zones(subdaily_meta)
     dated = with_day_close(obs.select(STATION_ID, READING_TIME, RECEIVED_AT), zones)
     return (dated.filter(F.col(RECEIVED_AT) > F.col("close"))
             .select(STATION_ID, READING_TIME, RECEIVED_AT, DATE,
@@ -119,7 +118,7 @@ def daily_rollup_stream(stream: DataFrame, subdaily_meta: DataFrame, store: str,
     rollup and, with ``late_store``, appended there instead.
     """
     spark = stream.sparkSession
-    zones = broadcast_if_small(station_zones(subdaily_meta))
+    zones = station_zones(subdaily_meta)
     dated = with_day_close(stream.select(STATION_ID, READING_TIME, "air_temp", "precip", RECEIVED_AT),
                            zones)
     counted = dated.filter(F.col(RECEIVED_AT) <= F.col("close"))

@@ -11,7 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from meteoframe.functions.geo import EARTH_RADIUS_KM
-from meteoframe.operators.graph import min_label_components
+from meteoframe.operators.graph import connected_components
 from meteoframe.operators.rank import top_ranked
 from meteoframe.operators.sequence import with_neighbors, with_running_sum
 from meteoframe.operators.spatial import nearest, pairs_within
@@ -100,7 +100,18 @@ def test_nearest_matches_brute_force(spark):
     assert got_map == want
 
 
-def test_components_match_union_find(spark):
+
+def test_components_of_a_long_chain_and_a_star(spark):
+    chain = [(i, i + 1) for i in range(300)]
+    star = [(1000 + i, 5000) for i in range(40)] + [(5000, 5000), (None, 7)]
+    found = dict(map(tuple, connected_components(
+        spark.createDataFrame(chain + star, "left long, right long")).collect()))
+    assert found == {**{i: 0 for i in range(301)}, **{1000 + i: 1000 for i in range(40)}, 5000: 1000}
+
+
+def test_station_groups_match_union_find(spark):
+    from meteoframe.plans.network import linked_station_groups
+
     edges = [("s1", "g1"), ("s2", "g1"), ("s3", "g2"), ("s4", "g3"), ("s2", "g4"), ("s5", "g4"), ("s9", "g9")]
     lone = ["s7"]
     parent: dict = {}
@@ -111,28 +122,16 @@ def test_components_match_union_find(spark):
         return x
 
     for s, g in edges:
-        parent[find(("g", g))] = find(("s", s))
+        parent[find(("daily", g))] = find(("subdaily", s))
     members: dict = {}
-    for node in [("s", s) for s, _ in edges] + [("g", g) for _, g in edges] + [("s", s) for s in lone]:
+    for node in ([("subdaily", s) for s, _ in edges] + [("daily", g) for _, g in edges]
+                 + [("subdaily", s) for s in lone]):
         members.setdefault(find(node), set()).add(node)
     want = {}
     for group in members.values():
-        label = min(n[1] for n in group if n[0] == "s")
-        for kind, name in group:
-            want[(kind, name)] = label
-    e = spark.createDataFrame(edges, "left string, right string")
-    nodes = spark.createDataFrame([(s,) for s, _ in edges] + [(s,) for s in lone], "left string")
-    left, right = min_label_components(e, nodes)
-    got = {("s", r["left"]): r["label"] for r in left.collect()}
-    got.update({("g", r["right"]): r["label"] for r in right.collect()})
+        label = min(name for kind, name in group if kind == "subdaily")
+        want.update({node: (label, len(group)) for node in group})
+    crosswalk = spark.createDataFrame(edges + [(s, None) for s in lone], "Station_ID string, GHCN_ID string")
+    got = {(r["kind"], r["node_id"]): (r["group_id"], r["group_size"])
+           for r in linked_station_groups(crosswalk).collect()}
     assert got == want
-
-
-def test_components_of_a_long_chain_and_a_star(spark):
-    from meteoframe.operators.graph import connected_components
-
-    chain = [(i, i + 1) for i in range(300)]
-    star = [(1000 + i, 5000) for i in range(40)] + [(5000, 5000), (None, 7)]
-    found = dict(map(tuple, connected_components(
-        spark.createDataFrame(chain + star, "left long, right long")).collect()))
-    assert found == {**{i: 0 for i in range(301)}, **{1000 + i: 1000 for i in range(40)}, 5000: 1000}
