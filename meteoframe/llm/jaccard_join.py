@@ -10,9 +10,10 @@ full only if its prefixes also meet in every other order.
 Groups matter here, not all pairs. Documents with equal sets count as one set from the
 start. In each list of the index, the set that shares most of its prefix with others
 stands for the middle of a group: the other sets are compared with it alone, and sets
-that are linked by then need no comparison with each other. Only sets of one list that
-are still in different groups afterwards are compared pair by pair, so no link between
-groups is missed.
+that are linked by then need no comparison with each other. Sets of lists that still hold
+different groups afterwards are dealt to blocks of bounded size, and blocks that meet in
+enough lists are compared by a matrix product. So no link between groups is missed, and
+no pair that is not linked becomes a row.
 
 Every order puts elements that very many sets hold last, so text that everyone
 quotes proposes no pairs.
@@ -24,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteoframe.llm.tables import shuffle_partitions, stored
@@ -42,7 +43,11 @@ FREQUENT = 1 << 18
 #: An element is frequent from this many sets on, counting batches in which it repeats.
 FREQUENT_SETS = 16
 #: Rounds in which sets are compared with the middle of their list only.
-MIDDLE_ROUNDS = 2
+MIDDLE_ROUNDS = 1
+#: Elements that the sets of one block hold together, on average; a longer set is a block of its own.
+BLOCK_ELEMENTS = 1 << 16
+#: Cells of the matrix of sets and elements that a task fills at once.
+MATRIX_CELLS = 1 << 23
 
 
 def shingle_sets(texts: Texts, words: int) -> list[np.ndarray]:
@@ -218,47 +223,103 @@ def _linked(pairs: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
     return beside(met, "shingles").mapInArrow(alike, "left long, right long")
 
 
+def least_shared_column(n: Column) -> Column:
+    """``least_shared`` for a column of sizes."""
+    return F.floor(n / 10) + 1
+
+
+def _middles(lists: DataFrame) -> DataFrame:
+    """The set that stands for each list whose sets are in different groups."""
+    return (lists.groupBy("element").agg(F.max(F.struct("share", "set", "n", "label")).alias("m"),
+                                         F.min("label").alias("low"), F.max("label").alias("high")).filter("low != high")
+            .select("element", F.col("m.set").alias("other"), F.col("m.n").alias("other_n"), F.col("m.label").alias("other_label")))
+
+
 def _with_enough_shared(index: DataFrame, percent: int) -> DataFrame:
     """Rows of sets that can have a partner, with the share of the set that others have too."""
     smallest_partner = F.ceil(F.col("n") * percent / 100)
     shared = (index.groupBy("set", "n").agg(F.count("*").alias("shared"))
-              .filter(F.col("shared") >= F.floor(smallest_partner / 10) + 1)
+              .filter(F.col("shared") >= least_shared_column(smallest_partner))
               .select("set", (F.col("shared") / F.col("n")).alias("share")))
     return index.join(shared, "set")
 
 
-def linked_sets(index: DataFrame, contents: DataFrame, percent: int) -> DataFrame | None:
+def _blocks(lists: DataFrame, middles: DataFrame) -> DataFrame:
+    """``set, block``: sets that meet in many lists stand together, in blocks of bounded size."""
+    home = (lists.join(middles, "element").groupBy("set", "n", "other").count()
+            .groupBy("set", "n").agg(F.max(F.struct("count", "other")).alias("most")).select("set", "n", "most.other"))
+    parts = home.groupBy("other").agg(F.ceil(F.sum("n") / BLOCK_ELEMENTS).alias("parts"))
+    return home.join(parts, "other").select("set", F.xxhash64("other", F.pmod(F.xxhash64("set"), "parts")).alias("block"))
+
+
+def _block_links(table: pa.Table, percent: int) -> pa.Table:
+    """Links from each set of two blocks to the first one of its group, by exact similarity."""
+    sides = table["side"].to_numpy()
+    sets = table["set"].to_numpy()
+    contents = [np.frombuffer(x, np.uint64) for x in table["shingles"].to_pylist()]
+    sizes = np.array([len(x) for x in contents])
+    element, owner = np.concatenate(contents), np.repeat(np.arange(len(sets)), sizes)
+    _, column, held = np.unique(element, return_inverse=True, return_counts=True)
+    number = np.cumsum(held > 1) - 1
+    owner, column = owner[held[column] > 1], number[column[held[column] > 1]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    left = np.flatnonzero(sides == 0)
+    right = np.flatnonzero(sides == 1) if sides.any() else left
+    common = np.zeros((len(left), len(right)), np.float32)
+    width = max(1, MATRIX_CELLS // len(sets))
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+        a, b = np.searchsorted(column, [first, first + width])
+        holds = np.zeros((len(sets), width), np.float32)
+        holds[owner[a:b], column[a:b] - first] = 1
+        common += holds[left] @ holds[right].T
+    linked = 100 * common >= percent * (sizes[left][:, None] + sizes[right][None, :] - common)
+    group = np.arange(len(sets))
+    while True:
+        before = group.copy()
+        group[right] = np.minimum(group[right], np.where(linked, group[left][:, None], len(sets)).min(0))
+        group[left] = np.minimum(group[left], np.where(linked, group[right][None, :], len(sets)).min(1))
+        if (before == group).all():
+            break
+    moved = group != np.arange(len(sets))
+    return pa.table({"left": sets[moved], "right": sets[group[moved]]})
+
+
+def _linked_in_blocks(lists: DataFrame, middles: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
+    """Links among the sets of ``lists``; only blocks that meet in enough lists are compared."""
+    blocks = stored(_blocks(lists, middles), "similar-blocks")
+    present = stored(lists.join(blocks, "set").groupBy("element", "block").agg(F.min("n").alias("n")), "blocks-of-lists")
+    other = present.select("element", F.col("block").alias("other"), F.col("n").alias("other_n"))
+    meeting = (present.join(other, "element").filter("block <= other").groupBy("block", "other")
+               .agg(F.count("*").alias("met"), F.min(F.least("n", "other_n")).alias("n"))
+               .filter(F.col("met") >= least_shared_column(F.col("n"))).select("block", "other"))
+    meeting = stored(meeting, "meeting-blocks")
+    members = (meeting.join(blocks, "block").select("block", "other", "set", F.lit(0).alias("side"))
+               .union(meeting.filter("block != other").join(blocks.withColumnRenamed("block", "other"), "other")
+                      .select("block", "other", "set", F.lit(1).alias("side"))))
+    return (members.join(contents.select("set", "shingles"), "set").groupBy("block", "other")
+            .applyInArrow(lambda table: _block_links(table, percent), "left long, right long"))
+
+
+def linked_sets(index: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
     """``(node, component)`` of all sets that have a link, from the lists of the index."""
     similar = F.least("n", "other_n") * 100 >= F.greatest("n", "other_n") * percent
     lists = index.withColumn("label", F.col("set"))
-    links, labels = None, None
-    for round_no in range(MIDDLE_ROUNDS + 1):
+    links = None
+    for _ in range(MIDDLE_ROUNDS):
         lists = stored(lists, "similar-lists")
-        middle = (lists.groupBy("element").agg(
-            F.max(F.struct("share", "set", "n", "label")).alias("m"),
-            F.min("label").alias("low"), F.max("label").alias("high")).filter("low != high")
-            .select("element", F.col("m.set").alias("other"), F.col("m.n").alias("other_n"), F.col("m.label").alias("other_label")))
-        if round_no < MIDDLE_ROUNDS:
-            others = middle
-        else:
-            others = lists.join(middle, "element", "left_semi").select(
-                "element", F.col("set").alias("other"), F.col("n").alias("other_n"), F.col("label").alias("other_label"))
-        pairs = (lists.join(others, "element").filter((F.col("label") != F.col("other_label")) & similar)
-                 .groupBy(F.least("set", "other").alias("left"), F.greatest("set", "other").alias("right"))
-                 .agg(F.count("*").alias("met"), F.min(F.least("n", "other_n")).alias("n")))
-        if round_no == MIDDLE_ROUNDS:
-            # Sets not compared so far still stand together in every list that they share.
-            pairs = pairs.filter(F.col("met") >= F.floor(F.col("n") / 10) + 1)
-        pairs = pairs.select("left", "right")
+        middles = _middles(lists)
+        pairs = (lists.join(middles, "element").filter((F.col("label") != F.col("other_label")) & similar)
+                 .select(F.least("set", "other").alias("left"), F.greatest("set", "other").alias("right")).distinct())
         found = stored(_linked(pairs, contents, percent), "similar-links")
         links = found if links is None else links.union(found)
-        labels = connected_components(links)
-        if round_no < MIDDLE_ROUNDS:
-            lists = (lists.join(middle.select("element", "other"), "element")
-                     .filter("set != other").drop("label", "other")
-                     .join(labels.withColumnRenamed("node", "set"), "set", "left")
-                     .withColumn("label", F.coalesce("component", "set")).drop("component"))
-    return labels
+        labels = connected_components(links).withColumnRenamed("node", "set")
+        lists = (lists.join(middles.select("element", "other"), "element").filter("set != other").drop("label", "other")
+                 .join(labels, "set", "left").withColumn("label", F.coalesce("component", "set")).drop("component"))
+    lists = stored(lists, "similar-lists")
+    middles = stored(_middles(lists).select("element", "other"), "list-middles")
+    rest = lists.join(middles, "element", "left_semi")
+    return connected_components(links.union(stored(_linked_in_blocks(rest, middles, contents, percent), "similar-links")))
 
 
 def similar_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERCENT,
