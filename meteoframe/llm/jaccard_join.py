@@ -267,8 +267,9 @@ def _block_links(table: pa.Table, percent: int) -> pa.Table:
     left = np.flatnonzero(sides == 0)
     right = np.flatnonzero(sides == 1) if sides.any() else left
     common = np.zeros((len(left), len(right)), np.float32)
-    width = max(1, MATRIX_CELLS // len(sets))
-    for first in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+    columns = int(column[-1]) + 1 if len(column) else 0
+    width = max(1, min(columns, MATRIX_CELLS // len(sets)))
+    for first in range(0, columns, width):
         a, b = np.searchsorted(column, [first, first + width])
         holds = np.zeros((len(sets), width), np.float32)
         holds[owner[a:b], column[a:b] - first] = 1
@@ -297,7 +298,9 @@ def _linked_in_blocks(lists: DataFrame, middles: DataFrame, contents: DataFrame,
     members = (meeting.join(blocks, "block").select("block", "other", "set", F.lit(0).alias("side"))
                .union(meeting.filter("block != other").join(blocks.withColumnRenamed("block", "other"), "other")
                       .select("block", "other", "set", F.lit(1).alias("side"))))
-    return (members.join(contents.select("set", "shingles"), "set").groupBy("block", "other")
+    # Little data and much work a row: a given number of partitions is not merged by size.
+    return (members.join(contents.select("set", "shingles"), "set")
+            .repartition(4 * shuffle_partitions(lists), "block", "other").groupBy("block", "other")
             .applyInArrow(lambda table: _block_links(table, percent), "left long, right long"))
 
 

@@ -71,18 +71,29 @@ def test_line_runs(spark, min_lines):
     assert {r["doc_id"]: r["text"] for r in found.collect()} == want
 
 
-def test_similar_groups(spark):
-    texts = _texts(5, 120, 90)
+def _near_copies(seed: int, n: int, length: int = 80) -> list[str]:
+    """Copies of one text with up to four words replaced: about half of their pairs are linked."""
+    rng = random.Random(seed)
+    copies = [[f"base{i}" for i in range(length)] for _ in range(n)]
+    for words in copies:
+        for _ in range(rng.randrange(5)):
+            words[rng.randrange(length)] = f"new{rng.randrange(9999)}"
+    return [" ".join(words) for words in copies]
+
+
+def test_similar_groups(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_ELEMENTS", 400)
+    texts = _texts(5, 120, 90) + _near_copies(6, 60)
     sets = []
     for text in texts:
         words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
         sets.append({tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set())
+    links = [(a, b) for a, x in enumerate(sets) for b, y in enumerate(sets[:a])
+             if x and 100 * len(x & y) >= 80 * len(x | y)]
     group = list(range(len(texts)))
     for _ in texts:
-        for a, x in enumerate(sets):
-            for b, y in enumerate(sets[:a]):
-                if group[a] != group[b] and x and 100 * len(x & y) >= 80 * len(x | y):
-                    group[a] = group[b] = min(group[a], group[b])
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
     found = jaccard_join.similar_groups(_table(spark, texts)).collect()
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == {
         i: (len(s), group[i]) for i, s in enumerate(sets)}
