@@ -46,6 +46,8 @@ FREQUENT_SETS = 16
 MIDDLE_ROUNDS = 1
 #: Elements that the sets of one block hold together, on average; a longer set is a block of its own.
 BLOCK_ELEMENTS = 1 << 16
+#: Sets of one block, on average; short sets reach this bound first.
+BLOCK_SETS = 1 << 10
 #: Cells of the matrix of sets and elements that a task fills at once.
 MATRIX_CELLS = 1 << 23
 
@@ -248,7 +250,8 @@ def _blocks(lists: DataFrame, middles: DataFrame) -> DataFrame:
     """``set, block``: sets that meet in many lists stand together, in blocks of bounded size."""
     home = (lists.join(middles, "element").groupBy("set", "n", "other").count()
             .groupBy("set", "n").agg(F.max(F.struct("count", "other")).alias("most")).select("set", "n", "most.other"))
-    parts = home.groupBy("other").agg(F.ceil(F.sum("n") / BLOCK_ELEMENTS).alias("parts"))
+    parts = home.groupBy("other").agg(
+        F.ceil(F.greatest(F.sum("n") / BLOCK_ELEMENTS, F.count("*") / BLOCK_SETS)).alias("parts"))
     return home.join(parts, "other").select("set", F.xxhash64("other", F.pmod(F.xxhash64("set"), "parts")).alias("block"))
 
 
