@@ -17,6 +17,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a glob pattern; none if a parent folder is missing."""
+    fs, hpath = _fs_path(spark, pattern)
+    return [status.getPath().toString() for status in fs.globStatus(hpath) or []]
+
+
 def require_folder(spark: SparkSession, path: str) -> None:
     """Raises ``FileNotFoundError`` unless ``path`` is an existing folder."""
     fs, hpath = _fs_path(spark, path)
