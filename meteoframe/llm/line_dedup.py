@@ -13,6 +13,9 @@ beyond this depth would only divide the intervals. Each stretch of lines that th
 members of intervals cover is a maximal repeated run. The first copy of a run, by
 document and line, stays; later copies go.
 
+A line of many words is a run by itself, whatever stands around it, and so is the
+only line of a document when another document consists of the same line.
+
 Only built-in DataFrame functions are used.
 """
 
@@ -24,9 +27,13 @@ from pyspark.sql import functions as F
 from meteoframe.llm.tables import stored
 from meteoframe.sources.tables import read_table
 
-#: Shortest run of lines that counts as a copy. A single line that comes back
+#: Shortest run of lines that counts as a copy. A short line that comes back alone
 #: (a heading, a table rule, a closing brace) is not one.
 MIN_LINES = 2
+#: Words from which a single line counts as a copy.
+LINE_WORDS = 10
+#: Scripts written without spaces; each of their characters counts as a word.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
 
 WHITE_SPACE = " \t\r\f\v"
 
@@ -67,9 +74,11 @@ def repeated_prefixes(lines: DataFrame, min_lines: int) -> DataFrame:
 
 
 def drop_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, doc_id: str = "doc_id",
-                        text: str = "text") -> DataFrame:
+                        text: str = "text", line_words: int = LINE_WORDS) -> DataFrame:
     """``docs`` without later copies of runs of at least ``min_lines`` lines.
 
+    A single line counts as a run from ``line_words`` words on. A shorter one does if it
+    is all of its document; then only documents of one line are copies of each other.
     Adds ``n_lines`` (lines with more than white space) and ``n_removed_lines``,
     replacing columns of these names. Blank lines stay and do not interrupt a
     run; white space at a line's ends does not count. Null texts stay null, with
@@ -82,12 +91,19 @@ def drop_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, doc_id: str
     full_lines = F.filter(
         F.transform(F.split(text, "\n"), lambda line, i: F.struct(i.alias("position"), stripped(line).alias("line"))),
         lambda at: at["line"] != "")
-    lines = stored(docs.select(doc, F.posexplode(full_lines).alias("place", "at"))
-                   .select("doc", "place", "at.position", F.xxhash64("at.line").alias("line_id")), "lines")
-
-    copies = repeated_prefixes(lines, min_lines).filter(F.struct("doc", "place") != F.col("first"))
-    run = F.sequence("place", F.col("place") + (min_lines - 1))
-    copied = copies.select("doc", F.explode(run).alias("place")).distinct()
+    many_words = rf"^(?:(?:[{UNSPACED}]|[^\s{UNSPACED}]++)\s*+){{{line_words}}}"
+    lines = stored(docs.select(doc, full_lines.alias("full")).select("doc", "full", (F.size("full") == 1).alias("only"))
+                   .select("doc", "only", F.posexplode("full").alias("place", "at"))
+                   .select("doc", "place", "at.position", F.xxhash64("at.line").alias("line_id"),
+                           (F.col("only") | F.col("at.line").rlike(many_words)).alias("alone")), "lines")
+
+    def copied_places(lines: DataFrame, length: int) -> DataFrame:
+        copies = repeated_prefixes(lines, length).filter(F.struct("doc", "place") != F.col("first"))
+        run = F.sequence("place", F.col("place") + (length - 1))
+        return copies.select("doc", F.explode(run).alias("place"))
+
+    # A short line is among those that count alone only where it is a whole document.
+    copied = copied_places(lines, min_lines).union(copied_places(lines.filter("alone"), 1)).distinct()
     removed = (lines.join(copied, ["doc", "place"])
                .groupBy("doc").agg(F.collect_set("position").alias("removed")))
 

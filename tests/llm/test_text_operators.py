@@ -64,6 +64,8 @@ def test_line_runs(spark, min_lines):
         for p in range(len(full) - min_lines + 1):
             run = full[p:p + min_lines]
             places[tuple(line for _, line in run)].append([(doc, i) for i, _ in run])
+        if len(full) == 1:
+            places["only line", full[0][1]].append([(doc, full[0][0])])
     gone = {at for copies in places.values() for run in copies[1:] for at in run}
     want = {doc: None if text is None else "\n".join(x for i, x in enumerate(text.split("\n")) if (doc, i) not in gone)
             for doc, text in enumerate(texts)}
@@ -71,6 +73,15 @@ def test_line_runs(spark, min_lines):
     assert {r["doc_id"]: r["text"] for r in found.collect()} == want
 
 
+def test_a_long_line_is_a_run_and_a_short_one_only_as_a_whole_document(spark):
+    long, unspaced = "one two three four five six seven eight nine ten", "漢字仮名交じり文の長い行"
+    texts = [f"a\n{long}\nTitle\n{unspaced}\nb", f"c\nTitle\n{long}\nd\n  {unspaced}", "Title", "Title", long,
+             "one two three four five six seven eight nine\ne", "f\none two three four five six seven eight nine"]
+    found = line_dedup.drop_repeated_lines(_table(spark, texts)).orderBy("doc_id").collect()
+    assert [r["text"] for r in found] == [texts[0], "c\nTitle\nd", "Title", "", "", *texts[5:]]
+    assert [r["n_removed_lines"] for r in found] == [0, 2, 0, 1, 1, 0, 0]
+
+
 def _near_copies(seed: int, n: int, length: int = 80) -> list[str]:
     """Copies of one text with up to four words replaced: about half of their pairs are linked."""
     rng = random.Random(seed)
