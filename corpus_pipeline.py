@@ -35,9 +35,18 @@ def line_runs(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def similar_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of similar ones."""
-    groups = jaccard_join.similar_groups(docs).filter("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(groups, "doc_id", "left_anti").select(*docs.columns)
+    """One row, that with the smallest id, of each group of similar ones.
+
+    A null id comes first, as in the other stages. Of rows that repeat both id and text
+    one stays, also if the text has no words.
+    """
+    # Structs with a null id are equal, so they can be joined.
+    row = F.struct("doc_id", "text_key")
+    firsts = (jaccard_join.similar_groups(docs).select("group_key", row.alias("row"))
+              .groupBy("group_key", F.when(F.col("group_key").isNull(), F.col("row")).alias("wordless"))
+              .agg(F.min("row").alias("row")).select("row"))
+    rows = docs.withColumn("row", F.struct("doc_id", F.xxhash64("text").alias("text_key"))).dropDuplicates(["row"])
+    return rows.join(firsts, "row", "left_semi").select(*docs.columns)
 
 
 def shared_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

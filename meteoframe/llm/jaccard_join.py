@@ -330,13 +330,14 @@ def linked_sets(index: DataFrame, contents: DataFrame, percent: int) -> DataFram
 
 def similar_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERCENT,
                    doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id, text_key, n_shingles, component_id`` of every document.
+    """``doc_id, text_key, n_shingles, component_id, group_key`` of every document.
 
     Words are compared with A-Z in lower case. ``component_id`` is the smallest
     ``doc_id`` that links lead to. A text without words, or null, has no shingles
     and no links. ``text_key`` is Spark's ``xxhash64`` of the text and tells rows with
     one ``doc_id`` apart. ``doc_id`` is an integer; rows where it is null are compared
-    too but name no group.
+    too but name no group. ``group_key`` is equal for the rows of one group and no others,
+    also where groups have no name or share it; it is null for a text without words.
     """
     rows = docs.select(F.col(doc_id).cast("long").alias("_doc"), F.xxhash64(text).alias("_key"), F.col(text).alias("text"))
     described = stored(_document_sets(rows, words), "document-sets")
@@ -353,10 +354,10 @@ def similar_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = P
     named = smallest.join(labels.withColumnRenamed("node", "set"), "set", "left") \
         .withColumn("component", F.coalesce("component", "set"))
     groups = named.groupBy("component").agg(F.min("smallest").alias("component_id"))
-    of_set = named.join(groups, "component").select("set", "component_id")
+    of_set = named.join(groups, "component").select("set", "component_id", F.col("component").alias("group_key"))
     return (described.select("_doc", "_key", "n", "set").join(of_set, "set", "left")
             .select(F.col("_doc").alias("doc_id"), F.col("_key").alias("text_key"), F.col("n").alias("n_shingles"),
-                    F.coalesce("component_id", "_doc").alias("component_id")))
+                    F.coalesce("component_id", "_doc").alias("component_id"), "group_key"))
 
 
 def run_similar_groups(spark: SparkSession, tables: str) -> DataFrame:

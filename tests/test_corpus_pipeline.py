@@ -1,0 +1,26 @@
+"""Stages of the corpus pipeline on small texts made up for these tests."""
+
+from __future__ import annotations
+
+from collections import Counter
+
+import corpus_pipeline
+
+
+def test_one_row_of_each_similar_group_stays(spark):
+    text = lambda name, changed=0: " ".join([f"{name}{i}" for i in range(60 - changed)] + ["new"] * changed)
+    rows = [
+        (1, text("a")), (1, text("a")), (2, text("a", 1)),
+        (3, text("b")), (3, text("a", 2)),
+        (None, text("c")), (None, text("c")), (None, text("c", 1)), (None, text("d")),
+        (4, text("d")), (5, text("e")), (5, text("f")), (6, text("f")),
+        (7, None), (7, None), (8, None), (9, ""),
+    ]
+    docs = spark.createDataFrame([(*row, "x") for row in rows], "doc_id long, text string, source string")
+    kept = corpus_pipeline.similar_documents(spark, docs, "")
+    assert kept.columns == docs.columns
+    found = Counter((r["doc_id"], r["text"]) for r in kept.collect())
+    of_c = [row for row in found if row[0] is None and row[1].startswith("c")]
+    assert len(of_c) == 1
+    assert found == Counter([(1, text("a")), (3, text("b")), of_c[0], (None, text("d")), (5, text("e")), (5, text("f")),
+                             (7, None), (8, None), (9, "")])
