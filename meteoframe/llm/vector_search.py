@@ -30,8 +30,9 @@ NEAREST = 20
 SAMPLE_VECTORS = 20_000
 MAX_LISTS = 1024
 #: Share of the lists that a query looks into, and the least number of them. Vectors without
-#: clusters need this many for nine in ten of the true nearest; the scan keeps each look short.
-PROBED_SHARE, MIN_PROBED = 0.6, 8
+#: clusters need this many for well over nine in ten of the true nearest, in small tables too;
+#: the scan keeps each look short.
+PROBED_SHARE, MIN_PROBED = 0.85, 8
 #: Vectors of a list, and queries, that one task compares.
 PART_ROWS = 16_384
 #: Dimensions added between two tests, and how sure a test must be to drop a vector.

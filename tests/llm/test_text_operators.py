@@ -178,3 +178,17 @@ def test_nearest_vectors_without_clusters(spark):
     best = {q: [int(i) for i in np.argsort(-known @ known[q]) if i != q][:10] for q in range(0, 600, 20)}
     assert set(found) == set(best)
     assert np.mean([len({*found[q]} & {*best[q]}) / 10 for q in best]) >= 0.9
+
+
+def test_nearest_vectors_of_a_small_table(spark, sf_medium):
+    table = spark.read.parquet(f"{sf_medium}/embeddings.parquet").select("vec_id", "embedding")
+    rows = table.collect()
+    ids, known = np.array([r["vec_id"] for r in rows]), np.array([r["embedding"] for r in rows])
+    found = defaultdict(set)
+    for row in nearest_vectors(table, table.filter("vec_id % 20 = 0")).collect():
+        found[row["query_id"]].add(row["vec_id"])
+    shares = []
+    for q in np.flatnonzero(ids % 20 == 0):
+        order = np.argsort(-known @ known[q])
+        shares.append(len(found[ids[q]] & set(ids[order[order != q][:20]].tolist())) / 20)
+    assert np.mean(shares) >= 0.93
