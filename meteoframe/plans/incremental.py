@@ -1,22 +1,19 @@
 """Keeping stores up to date without rebuilding them.
 
-* ``append_station_files`` loads raw station files that arrived since the last
-  run. Readings of a run are written under a fresh batch folder first; the
-  run then records its files in a manifest. Readers see only batches the
-  manifest names, so a run that stops before recording leaves nothing
-  visible, and the next run loads those files again under a new batch.
-* ``upsert_subdaily`` / ``upsert_daily`` merge a batch into a keyed store.
-  Only the partitions (UTC months, or years for daily rows) the batch touches
-  are recomputed: their merged rows are staged to a new folder and then swap
-  in through a dynamic partition overwrite. Merging is order-free and
-  re-applying a batch changes nothing, so a repeated or resumed run is safe.
-* ``refresh_unified`` recomputes the unified station-days touched by late or
-  new readings and swaps in the year partitions that hold them.
+Each job changes a ``VersionedStore`` in one step, so a run that stops midway leaves the
+store as it was and can simply be run again.
+
+* ``append_station_files`` loads raw station files that no earlier run has loaded. Readings,
+  station rows and the list of loaded files become visible together.
+* ``upsert_subdaily`` / ``upsert_daily`` merge a batch into a keyed table. Only the months
+  (years for daily rows) that the batch touches are written anew. Merging does not depend on
+  order, and applying a batch twice changes nothing.
+* ``refresh_unified`` recomputes the unified station-days touched by late or new readings and
+  replaces the months that hold them.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,141 +24,101 @@ from meteoframe.operators.merge import latest_versions, merge_daily_repeats
 from meteoframe.operators.rollup import with_local_date
 from meteoframe.plans.unify import unified_observations
 from meteoframe.schemas import DAILY_MEASURES, DATE, GHCN_ID, READING_TIME, STATION_ID
-from meteoframe.sources.files import path_exists
 from meteoframe.sources.raw_subdaily import parse_subdaily_lines
+from meteoframe.sources.versions import VersionedStore, Written, partition_folders
 
 MONTH_PARTITION = "obs_month"
 YEAR_PARTITION = "obs_year"
-BATCH = "batch_id"
+#: The one table of a keyed store.
+ROWS = "rows"
 
 
 # --- loading newly arrived station files -----------------------------------------------
 
-def _manifest_path(root: str) -> str:
-    return f"{root.rstrip('/')}/_loaded_files"
-
-
-def loaded_files(spark: SparkSession, root: str) -> DataFrame:
-    """Files recorded as loaded, with the batch that loaded them."""
-    path = _manifest_path(root)
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], f"file_name string, {BATCH} string")
-    return spark.read.parquet(path)
-
-
-def stage_new_files(spark: SparkSession, lines: DataFrame, root: str) -> tuple[str, DataFrame]:
-    """Parses and writes the readings and station rows of files not yet loaded.
-
-    Returns the batch id and the names of the staged files. Nothing is
-    visible to readers until ``commit_files`` records the batch.
-    """
-    batch = uuid.uuid4().hex
+def stage_new_files(spark: SparkSession, lines: DataFrame, root: str) -> list[Written]:
+    """Parses and writes the files not loaded yet; readers see them once they are published."""
+    store = VersionedStore(spark, root)
     station_lines = lines.filter(F.col("file_name").endswith(".csv"))
-    new_names = (station_lines.select("file_name").distinct()
-                 .join(loaded_files(spark, root).select("file_name"), "file_name", "left_anti"))
-    new_lines = station_lines.join(new_names, "file_name", "left_semi")
-    loaded = parse_subdaily_lines(new_lines)
-    base = root.rstrip("/")
-    (loaded.readings.drop("line_no").withColumn(BATCH, F.lit(batch))
-     .write.mode("append").partitionBy(BATCH).parquet(f"{base}/readings"))
-    (loaded.stations.withColumn(BATCH, F.lit(batch))
-     .write.mode("append").partitionBy(BATCH).parquet(f"{base}/stations"))
-    return batch, new_names
-
-
-def commit_files(spark: SparkSession, root: str, batch: str, names: DataFrame) -> None:
-    """Records the staged files of ``batch`` as loaded, making its rows visible."""
-    names.withColumn(BATCH, F.lit(batch)).write.mode("append").parquet(_manifest_path(root))
+    names = station_lines.select("file_name").distinct()
+    if "files" in store.tables():
+        names = names.join(store.read("files"), "file_name", "left_anti")
+    # The written list decides which lines are loaded, also if more files arrive meanwhile.
+    files = store.write("files", names)
+    loaded = parse_subdaily_lines(station_lines.join(store.read_written(files), "file_name", "left_semi"))
+    readings = loaded.readings.drop("line_no").withColumn(YEAR_PARTITION, F.year(utc_date(READING_TIME)))
+    return [files, store.write("readings", readings, YEAR_PARTITION), store.write("stations", loaded.stations)]
 
 
-def append_station_files(spark: SparkSession, lines: DataFrame, root: str) -> str:
+def append_station_files(spark: SparkSession, lines: DataFrame, root: str) -> None:
     """Loads every ``.csv`` file of ``lines`` not loaded before into the store at ``root``."""
-    batch, names = stage_new_files(spark, lines, root)
-    names = names.checkpoint()
-    commit_files(spark, root, batch, names)
-    return batch
+    VersionedStore(spark, root).publish(added=stage_new_files(spark, lines, root))
 
 
-def committed_readings(spark: SparkSession, root: str) -> DataFrame:
-    """Readings of committed batches, with the file each came from."""
-    base = root.rstrip("/")
-    if not path_exists(spark, f"{base}/readings"):
-        raise FileNotFoundError(f"no readings stored under {root}")
-    batches = loaded_files(spark, root).select(BATCH).distinct()
-    return spark.read.parquet(f"{base}/readings").join(batches, BATCH, "left_semi").drop(BATCH)
+def loaded_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Readings of all loaded files, with the file each came from."""
+    return VersionedStore(spark, root).read("readings").drop(YEAR_PARTITION)
 
 
-def committed_stations(spark: SparkSession, root: str) -> DataFrame:
-    base = root.rstrip("/")
-    batches = loaded_files(spark, root).select(BATCH).distinct()
-    return spark.read.parquet(f"{base}/stations").join(batches, BATCH, "left_semi").drop(BATCH)
+def loaded_stations(spark: SparkSession, root: str) -> DataFrame:
+    """One station row per loaded file."""
+    return VersionedStore(spark, root).read("stations")
 
 
 # --- keyed upserts ------------------------------------------------------------------------
 
-def _swap_partitions(spark: SparkSession, merged: DataFrame, path: str, partition: str) -> None:
-    """Stages ``merged`` and overwrites just its partitions of the store at ``path``."""
-    staging = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
-    merged.write.partitionBy(partition).parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path))
-
-
-def _touched(store: DataFrame, batch: DataFrame, partition: str) -> DataFrame:
-    keys = batch.select(partition).distinct()
-    return store.join(keys, partition, "left_semi")
+def _merge_batch(spark: SparkSession, root: str, batch: DataFrame, partition: str, merge) -> None:
+    """Replaces the partitions that ``batch`` touches by ``merge`` of their rows and the batch's."""
+    store = VersionedStore(spark, root)
+    touched = partition_folders(batch, partition)
+    if not touched:
+        return
+    if ROWS in store.tables():
+        batch = store.read(ROWS, touched).select(*batch.columns).unionByName(batch)
+    store.publish(replaced=[store.write(ROWS, merge(batch), partition)])
 
 
-def upsert_subdaily(spark: SparkSession, path: str, batch: DataFrame) -> None:
-    """Merges readings into the store at ``path``, keyed by station and instant.
+def upsert_subdaily(spark: SparkSession, root: str, batch: DataFrame) -> None:
+    """Merges readings into the store at ``root``, keyed by station and instant.
 
     Per key the row with the latest ``received_at`` wins (ties to the greatest
     air temperature, null lowest and NaN highest). An empty batch changes nothing.
     """
-    if batch.isEmpty():
-        return
     batch = batch.withColumn(MONTH_PARTITION, F.trunc(utc_date(READING_TIME), "month"))
-    if path_exists(spark, path):
-        rows = _touched(spark.read.parquet(path), batch, MONTH_PARTITION) \
-            .select(*batch.columns).unionByName(batch)
-    else:
-        rows = batch
-    _swap_partitions(spark, latest_versions(rows), path, MONTH_PARTITION)
+    _merge_batch(spark, root, batch, MONTH_PARTITION, latest_versions)
 
 
-def upsert_daily(spark: SparkSession, path: str, batch: DataFrame,
+def upsert_daily(spark: SparkSession, root: str, batch: DataFrame,
                  measures: Sequence[str] = DAILY_MEASURES) -> None:
-    """Merges daily-network rows into the store at ``path``, keyed by station and date.
+    """Merges daily-network rows into the store at ``root``, keyed by station and date.
 
     Each measure keeps its largest non-null value among all rows of a key.
     An empty batch changes nothing.
     """
-    if batch.isEmpty():
-        return
     batch = batch.select(GHCN_ID, DATE, *measures).withColumn(YEAR_PARTITION, F.year(DATE))
-    if path_exists(spark, path):
-        rows = _touched(spark.read.parquet(path), batch, YEAR_PARTITION) \
-            .select(*batch.columns).unionByName(batch)
-    else:
-        rows = batch
-    merged = merge_daily_repeats(rows, keys=(GHCN_ID, DATE, YEAR_PARTITION), measures=measures)
-    _swap_partitions(spark, merged, path, YEAR_PARTITION)
+    _merge_batch(spark, root, batch, YEAR_PARTITION, lambda rows: merge_daily_repeats(
+        rows, keys=(GHCN_ID, DATE, YEAR_PARTITION), measures=measures))
 
 
-def read_keyed_store(spark: SparkSession, path: str, partition: str) -> DataFrame:
-    return spark.read.parquet(path).drop(partition)
+def read_keyed_store(spark: SparkSession, root: str) -> DataFrame:
+    """The current rows of a store that an upsert or ``write_unified`` made."""
+    return VersionedStore(spark, root).read(ROWS).drop(MONTH_PARTITION, YEAR_PARTITION)
 
 
 # --- refreshing the unified record --------------------------------------------------------
 
-def write_unified(unified: DataFrame, path: str) -> None:
-    """Writes unified observations partitioned by year (the layout ``refresh_unified`` expects)."""
-    unified.withColumn(YEAR_PARTITION, F.year(DATE)).write.partitionBy(YEAR_PARTITION).parquet(path)
+def _with_month(days: DataFrame) -> DataFrame:
+    return days.withColumn(MONTH_PARTITION, F.trunc(DATE, "month"))
+
+
+def write_unified(unified: DataFrame, root: str) -> None:
+    """Writes unified observations as a store that ``refresh_unified`` can update."""
+    store = VersionedStore(unified.sparkSession, root)
+    store.publish(replaced=[store.write(ROWS, _with_month(unified), MONTH_PARTITION)])
 
 
-def refresh_unified(spark: SparkSession, path: str, subdaily_obs: DataFrame, new_rows: DataFrame,
+def refresh_unified(spark: SparkSession, root: str, subdaily_obs: DataFrame, new_rows: DataFrame,
                     subdaily_meta: DataFrame, daily_obs: DataFrame, crosswalk: DataFrame) -> None:
-    """Brings the unified observations at ``path`` up to date with ``new_rows``.
+    """Brings the unified observations at ``root`` up to date with ``new_rows``.
 
     ``subdaily_obs`` holds every reading, the new ones included. Station-days
     touched by ``new_rows`` are recomputed from all of their readings; a
@@ -174,17 +131,17 @@ def refresh_unified(spark: SparkSession, path: str, subdaily_obs: DataFrame, new
                                      [STATION_ID, READING_TIME, "received_at"], "left_anti") \
         .select(STATION_ID).distinct()
     first_time = new_rows.select(STATION_ID).distinct().join(old_stations, STATION_ID, "left_anti")
-    store = spark.read.parquet(path)
-    whole = store.join(first_time, STATION_ID, "left_semi").select(STATION_ID, DATE)
+    store = VersionedStore(spark, root)
+    whole = store.read(ROWS).join(first_time, STATION_ID, "left_semi").select(STATION_ID, DATE)
     touched = new_days.unionByName(whole).distinct().checkpoint()
 
     stations = touched.select(STATION_ID).distinct()
     recomputed = unified_observations(
         subdaily_obs.join(stations, STATION_ID, "left_semi"), subdaily_meta,
         daily_obs, crosswalk.join(stations, STATION_ID, "left_semi"))
-    recomputed = recomputed.join(touched, [STATION_ID, DATE], "left_semi") \
-        .withColumn(YEAR_PARTITION, F.year(DATE))
-    years = recomputed.select(YEAR_PARTITION).distinct()
-    kept = (store.join(years, YEAR_PARTITION, "left_semi")
-            .join(touched, [STATION_ID, DATE], "left_anti"))
-    _swap_partitions(spark, kept.unionByName(recomputed.select(*kept.columns)), path, YEAR_PARTITION)
+    recomputed = _with_month(recomputed.join(touched, [STATION_ID, DATE], "left_semi"))
+    months = partition_folders(_with_month(touched), MONTH_PARTITION)
+    if months:
+        kept = store.read(ROWS, months).join(touched, [STATION_ID, DATE], "left_anti")
+        merged = kept.unionByName(recomputed.select(*kept.columns))
+        store.publish(replaced=[store.write(ROWS, merged, MONTH_PARTITION)])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -28,3 +30,14 @@ def require_folder(spark: SparkSession, path: str) -> None:
     fs, hpath = _fs_path(spark, path)
     if not fs.exists(hpath) or not fs.getFileStatus(hpath).isDirectory():
         raise FileNotFoundError(f"raw folder not found: {path}")
+
+
+def write_whole_text(spark: SparkSession, path: str, text: str) -> None:
+    """Writes a small file that appears at ``path`` complete or not at all; an existing one is an error."""
+    fs, hpath = _fs_path(spark, path)
+    _, unfinished = _fs_path(spark, f"{hpath.getParent()}/_unfinished-{uuid.uuid4().hex}")
+    out = fs.create(unfinished, False)
+    out.write(bytearray(text.encode()))
+    out.close()
+    if fs.exists(hpath) or not fs.rename(unfinished, hpath):
+        raise FileExistsError(path)
