@@ -85,14 +85,6 @@ def floor_utc_hour(instant) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(3_600_000_000)))
 
 
-def ceil_utc_hour(instant) -> Column:
-    """The first UTC hour mark at or after the instant."""
-    micros = F.unix_micros(as_column(instant))
-    rest = F.pmod(micros, F.lit(3_600_000_000))
-    return F.timestamp_micros(F.when(rest == 0, micros)
-                              .otherwise(micros - rest + 3_600_000_000))
-
-
 def parse_raw_timestamp(text) -> Column:
     """A raw reading time such as ``2022-08-20T19:25:00-1000``; bad text is null."""
     return F.try_to_timestamp(F.trim(as_column(text)), F.lit(RAW_TIMESTAMP_FORMAT)).cast("timestamp")
