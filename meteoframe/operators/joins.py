@@ -1,6 +1,8 @@
 """Joins between observations, station tables and the crosswalk.
 
-Small sides carry no hint: adaptive execution broadcasts them from their measured size.
+Small sides carry no hint: adaptive execution broadcasts them from their measured size. It
+can only do so after both sides were shuffled, so a side that meets all readings is counted
+first (``broadcast_if_small``).
 """
 
 from __future__ import annotations
@@ -10,6 +12,20 @@ from pyspark.sql import functions as F
 
 from meteoframe.schemas import GHCN_ID, STATION_ID
 
+#: Rows of a few short columns up to which a table is sent to every executor (some 50 MB).
+BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``df``, computed once, marked for a broadcast join if it has at most ``max_rows`` rows.
+
+    The other side then stays where it is. A larger ``df`` comes back unmarked and joins by a
+    shuffle.
+    """
+    df = df.checkpoint()
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
 def linked_pairs(crosswalk: DataFrame) -> DataFrame:
     """Distinct crosswalk pairs with a daily-network ID; IDs as written."""
     return (crosswalk.select(STATION_ID, GHCN_ID)

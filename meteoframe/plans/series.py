@@ -137,20 +137,31 @@ def hourly_interpolated_temp(obs: DataFrame,
     return exact.unionByName(between)
 
 
-def stuck_sensor_runs(obs: DataFrame, min_readings: int = STUCK_MIN_READINGS) -> DataFrame:
-    """Runs of at least ``min_readings`` consecutive readings with one exact air temperature."""
+def temperature_runs(obs: DataFrame) -> DataFrame:
+    """Readings with a real air temperature; consecutive ones with the same value share ``run_id``."""
     readings = readings_by_instant(obs).select(STATION_ID, READING_TIME, "air_temp")
     paired = with_neighbors(readings, [STATION_ID], READING_TIME, ["air_temp"])
     air, prev = F.col("air_temp"), F.col("prev_air_temp")
     continues = is_measured(air) & is_measured(prev) & (air == prev)
     numbered = runs(paired, [STATION_ID], READING_TIME, ~F.coalesce(continues, F.lit(False)))
-    grouped = (numbered.filter(is_measured("air_temp"))
-               .groupBy(STATION_ID, "run_id").agg(
-                   F.min(READING_TIME).alias("run_start"), F.max(READING_TIME).alias("run_end"),
-                   F.count(F.lit(1)).alias("n_readings"), F.min("air_temp").alias("air_temp")))
+    return numbered.filter(is_measured("air_temp")).select(STATION_ID, READING_TIME, "air_temp", "run_id")
+
+
+def stuck_sensor_runs(obs: DataFrame, min_readings: int = STUCK_MIN_READINGS) -> DataFrame:
+    """Runs of at least ``min_readings`` consecutive readings with one exact air temperature."""
+    grouped = temperature_runs(obs).groupBy(STATION_ID, "run_id").agg(
+        F.min(READING_TIME).alias("run_start"), F.max(READING_TIME).alias("run_end"),
+        F.count(F.lit(1)).alias("n_readings"), F.min("air_temp").alias("air_temp"))
     return grouped.filter(F.col("n_readings") >= min_readings).drop("run_id")
 
 
+def stuck_readings(obs: DataFrame, min_readings: int = STUCK_MIN_READINGS) -> DataFrame:
+    """The readings of all stuck runs."""
+    numbered = temperature_runs(obs)
+    long = numbered.groupBy(STATION_ID, "run_id").count().filter(F.col("count") >= min_readings)
+    return numbered.join(long, [STATION_ID, "run_id"], "left_semi").select(STATION_ID, READING_TIME)
+
+
 def spike_readings(obs: DataFrame, delta: float = SPIKE_DELTA,
                    window_hours: float = SPIKE_NEIGHBOUR_HOURS) -> DataFrame:
     """Readings that jump away from both close neighbours by more than ``delta``."""
