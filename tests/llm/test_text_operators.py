@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -53,33 +53,42 @@ def test_repetition_measures(spark):
             assert (row["n_covered_words"], row["longest_repeat"]) == (covered(4), longest)
 
 
-@pytest.mark.parametrize("min_lines", [1, 2, 3, 5])
-def test_line_runs(spark, min_lines):
+@pytest.mark.parametrize("min_words", [1, 2, 3, 5, 9])
+def test_later_copies_of_maximal_line_runs_go(spark, min_words):
     rng = random.Random(3)
-    texts = ODD + ["\n".join(rng.choice(["a", "b ", "c", "", "  ", "dd", "e"]) for _ in range(rng.randrange(12)))
-                   for _ in range(40)]
-    places = defaultdict(list)
-    for doc, text in enumerate(texts):
-        full = [(i, line.strip(" \t\r\f\v")) for i, line in enumerate((text or "").split("\n")) if line.strip(" \t\r\f\v")]
-        for p in range(len(full) - min_lines + 1):
-            run = full[p:p + min_lines]
-            places[tuple(line for _, line in run)].append([(doc, i) for i, _ in run])
-        if len(full) == 1:
-            places["only line", full[0][1]].append([(doc, full[0][0])])
-    gone = {at for copies in places.values() for run in copies[1:] for at in run}
+    texts = ODD + ["\n".join(rng.choice(["a", "b ", "c", "", "  ", "d e", "f g h", "漢字"]) for _ in range(rng.randrange(12)))
+                   for _ in range(50)]
+    texts += ["\n".join(["x", "y"] * 30), "\n".join(["x", "y"] * 30), texts[20] + "\n" + texts[21]]
+    full = [[(i, line.strip(" \t\r\f\v")) for i, line in enumerate((text or "").split("\n")) if line.strip(" \t\r\f\v")]
+            for text in texts]
+    words = lambda lines: sum(len(re.findall("[漢字]|[^\\s漢字]+", line)) for _, line in lines)
+    places = [(doc, p) for doc, lines in enumerate(full) for p in range(len(lines))]
+    gone = set()
+    for at, (doc, p) in enumerate(places):
+        for earlier, q in places[:at]:
+            n = 0
+            while p + n < len(full[doc]) and q + n < len(full[earlier]) and full[doc][p + n][1] == full[earlier][q + n][1]:
+                n += 1
+            whole = p == q == 0 and n == len(full[doc]) == len(full[earlier])
+            if n and (words(full[doc][p:p + n]) >= min_words or whole and doc != earlier):
+                gone |= {(doc, i) for i, _ in full[doc][p:p + n]}
     want = {doc: None if text is None else "\n".join(x for i, x in enumerate(text.split("\n")) if (doc, i) not in gone)
             for doc, text in enumerate(texts)}
-    found = line_dedup.drop_repeated_lines(_table(spark, texts), min_lines)
-    assert {r["doc_id"]: r["text"] for r in found.collect()} == want
-
-
-def test_a_long_line_is_a_run_and_a_short_one_only_as_a_whole_document(spark):
-    long, unspaced = "one two three four five six seven eight nine ten", "漢字仮名交じり文の長い行"
-    texts = [f"a\n{long}\nTitle\n{unspaced}\nb", f"c\nTitle\n{long}\nd\n  {unspaced}", "Title", "Title", long,
-             "one two three four five six seven eight nine\ne", "f\none two three four five six seven eight nine"]
-    found = line_dedup.drop_repeated_lines(_table(spark, texts)).orderBy("doc_id").collect()
-    assert [r["text"] for r in found] == [texts[0], "c\nTitle\nd", "Title", "", "", *texts[5:]]
-    assert [r["n_removed_lines"] for r in found] == [0, 2, 0, 1, 1, 0, 0]
+    docs = spark.createDataFrame([(i, t, "x", True) for i, t in enumerate(texts)],
+                                 "doc_id long, text string, places string, removed boolean")
+    found = line_dedup.drop_repeated_lines(docs, min_words).collect()
+    assert {r["doc_id"]: r["text"] for r in found} == want
+    assert all(r["places"] == "x" and r["removed"] for r in found)
+    assert {r["doc_id"]: r["n_removed_lines"] for r in found if r["n_removed_lines"]} == dict(Counter(doc for doc, _ in gone))
+
+
+def test_repeated_rows_and_an_empty_table_of_lines(spark):
+    long = "one two three four five six seven eight nine ten"
+    rows = [(1, long), (1, long), (2, f"Title\n{long}"), (2, f"Title\n{long}"), (3, "Title"), (None, "Title"), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = sorted((str(r["doc_id"]), r["text"], r["n_lines"]) for r in line_dedup.drop_repeated_lines(docs).collect() if r["text"] is not None)
+    assert found == [("1", long, 1)] * 2 + [("2", "Title", 2)] * 2 + [("3", "", 1), ("None", "Title", 1)]
+    assert line_dedup.drop_repeated_lines(docs.limit(0)).collect() == []
 
 
 def _near_copies(seed: int, n: int, length: int = 80) -> list[str]:
