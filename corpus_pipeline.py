@@ -16,22 +16,27 @@ from meteoframe.llm.token_ids import read_tokenizer
 from meteoframe.sources.tables import read_table
 
 
-def _with_length(docs: DataFrame, columns: list[str]) -> DataFrame:
-    if "n_chars" in columns:
-        docs = docs.withColumn("n_chars", F.length("text").cast("long"))
-    return docs.select(*columns)
+def _packed(docs: DataFrame) -> DataFrame:
+    """``doc_id, text`` and the whole row as ``document``, so no name clashes with what a stage adds."""
+    return docs.select("doc_id", "text", F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("document"))
+
+
+def _unpacked(kept: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs``, with the text as the stage left it and ``n_chars`` following it."""
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return kept.select(*(new.get(c, F.col(f"document.`{c}`")).alias(c) for c in docs.columns))
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that pass the rules on length and repetition."""
-    judged = repetition_rules.with_verdict(repetition_rules.with_repetition_measures(docs))
-    return judged.filter("kept").select(*docs.columns)
+    judged = repetition_rules.with_verdict(repetition_rules.with_repetition_measures(_packed(docs)))
+    return judged.filter("kept").select("document.*")
 
 
 def line_runs(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents without later copies of runs of lines; one that loses every word goes."""
-    left = line_dedup.drop_repeated_lines(docs).filter("n_lines > n_removed_lines OR n_removed_lines = 0")
-    return _with_length(left, docs.columns)
+    left = line_dedup.drop_repeated_lines(_packed(docs))
+    return _unpacked(left.filter("n_lines > n_removed_lines OR n_removed_lines = 0"), docs)
 
 
 def similar_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -42,17 +47,17 @@ def similar_documents(spark: SparkSession, docs: DataFrame, tables: str) -> Data
     """
     # Structs with a null id are equal, so they can be joined.
     row = F.struct("doc_id", "text_key")
-    firsts = (jaccard_join.similar_groups(docs).select("group_key", row.alias("row"))
+    firsts = (jaccard_join.similar_groups(docs.select("doc_id", "text")).select("group_key", row.alias("row"))
               .groupBy("group_key", F.when(F.col("group_key").isNull(), F.col("row")).alias("wordless"))
               .agg(F.min("row").alias("row")).select("row"))
-    rows = docs.withColumn("row", F.struct("doc_id", F.xxhash64("text").alias("text_key"))).dropDuplicates(["row"])
-    return rows.join(firsts, "row", "left_semi").select(*docs.columns)
+    rows = _packed(docs).withColumn("row", F.struct("doc_id", F.xxhash64("text").alias("text_key"))).dropDuplicates(["row"])
+    return rows.join(firsts, "row", "left_semi").select("document.*")
 
 
 def shared_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents without passages of earlier ones; one that loses every word goes."""
-    left = substring_dedup.drop_shared_passages(docs).filter("n_words > n_removed_words OR n_removed_words = 0")
-    return _with_length(left, docs.columns)
+    left = substring_dedup.drop_shared_passages(_packed(docs))
+    return _unpacked(left.filter("n_words > n_removed_words OR n_removed_words = 0"), docs)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +29,8 @@ from meteoframe.sources.tables import read_table
 #: Labelled documents and bytes of text that stand for each language.
 SAMPLE_DOCUMENTS = 60
 SAMPLE_BYTES = 40_000
+#: Places of a sampled document, spread over its whole text, that its share comes from.
+EXCERPTS = 8
 #: Bytes that are parsed as one piece.
 PIECE_BYTES = 512
 #: What a text without a letter gets.
@@ -96,7 +99,7 @@ class LanguageModel:
             tables.append(np.where(table >= 0, table + size, -1))
             roots.append(size)
             size += len(table)
-        self.table = np.concatenate(tables).reshape(-1).astype(np.int32)
+        self.table = np.concatenate([np.zeros(0), *(t.reshape(-1) for t in tables)]).astype(np.int32)
         self.roots = np.array(roots, np.int32)
         self.bits = np.array([np.log2(len(samples[x]) + 2) for x in self.languages])
 
@@ -123,7 +126,7 @@ class LanguageModel:
                 fresh = self.table[(roots[:, :n] * self.width + symbol)[ended]]
                 moved[ended] = np.where(fresh < 0, roots[:, :n][ended], fresh)
             state[:, :n] = moved
-        return np.stack([np.bincount(row[order], c, len(pieces)) for c in count], 1)
+        return np.array([np.bincount(row[order], c, len(pieces)) for c in count]).reshape(-1, len(pieces)).T
 
 
 def fit_language_model(labelled: DataFrame, language: str = "lang", text: str = "text",
@@ -131,17 +134,25 @@ def fit_language_model(labelled: DataFrame, language: str = "lang", text: str =
     """A model of every non-null value of ``language``.
 
     Per language it reads ``SAMPLE_DOCUMENTS`` documents, chosen by a hash of ``key``,
-    and up to ``SAMPLE_BYTES`` of their text in equal shares.
+    and up to ``SAMPLE_BYTES`` of their text in equal shares. A document's share comes from
+    places all over its text, so a header that many documents open with stays a small part.
+    Without a document that has a language, the model knows none.
     """
     rows = labelled.filter(F.col(language).isNotNull() & F.col(text).rlike(r"\p{L}")).select(
         F.col(language).alias("language"), F.col(key).alias("key"), F.xxhash64(text).alias("text_key"))
     chosen = top_ranked(rows, ["language"], [F.xxhash64("key"), F.col("text_key")], SAMPLE_DOCUMENTS)
-    texts = (labelled.join(F.broadcast(chosen), (F.col(key) == F.col("key")) & (F.xxhash64(text) == F.col("text_key")))
-             .select("language", "rank", F.left(text, F.lit(SAMPLE_BYTES)).alias("text")).orderBy("language", "rank").toPandas())
+    known = labelled.select(F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("text_key")).alias("document"),
+                            F.col(text).alias("text"))
+    size = F.greatest(F.ceil(F.length("text") / EXCERPTS), F.lit(1))
+    excerpts = F.transform(F.sequence(F.lit(0), F.lit(EXCERPTS - 1)), lambda i: F.substring(
+        "text", (i * size + 1).cast("int"), F.least(size, F.lit(SAMPLE_BYTES)).cast("int")))
+    texts = (known.join(F.broadcast(chosen.select("language", "rank", F.struct("key", "text_key").alias("document"))), "document")
+             .dropDuplicates(["language", "rank"]).select("language", "rank", excerpts.alias("parts"))
+             .orderBy("language", "rank").toPandas())
     samples = {}
     for name, group in texts.groupby("language"):
-        share = SAMPLE_BYTES // len(group)
-        parts = [t.encode()[:share] for t in group["text"]]
+        share = max(1, SAMPLE_BYTES // len(group) // EXCERPTS)
+        parts = [part.encode()[:share] for parts in group["parts"] for part in parts]
         data, _ = simplified(np.frombuffer(b" ".join(parts), np.uint8), np.array([0]))
         samples[name] = data.tobytes()
     return LanguageModel(samples)
@@ -150,6 +161,8 @@ def fit_language_model(labelled: DataFrame, language: str = "lang", text: str =
 def with_language(docs: DataFrame, model: LanguageModel, text: str = "text", keep_text: bool = False) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score``, replacing columns of these names.
 
+    Each row is judged by itself, so repeated rows get the same language.
+
     The score is the share of the winner if each language weighs 2 to the power of minus
     its bits. Null and texts without a letter get ``und`` with score 0. Of languages with
     equally many bits, the first in the alphabet wins.
@@ -157,13 +170,12 @@ def with_language(docs: DataFrame, model: LanguageModel, text: str = "text", kee
     docs = docs.drop("lang_pred", "score")
     shared = docs.sparkSession.sparkContext.broadcast(model)
     kept = [f for f in docs.schema.fields if keep_text or f.name != text]
-    flagged = docs.withColumn("_letters", F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         names = np.array([*model.languages, UNDETERMINED], object)
         for batch in batches:
-            letters = batch.column("_letters").to_numpy(zero_copy_only=False)
+            letters = pc.match_substring_regex(pc.fill_null(batch.column(text), ""), r"\pL").to_numpy(zero_copy_only=False)
             for first, texts in text_chunks(batch, text):
                 phrases = model.phrases(*simplified(texts.data, texts.offsets))
                 known = letters[first:first + len(texts)] & bool(model.languages)
@@ -177,7 +189,7 @@ def with_language(docs: DataFrame, model: LanguageModel, text: str = "text", kee
                                                  names=[*rows.schema.names, "lang_pred", "score"])
 
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), "lang_pred string", "score double"])
-    return flagged.mapInArrow(predict, schema)
+    return docs.mapInArrow(predict, schema)
 
 
 def run_language_id(spark: SparkSession, tables: str) -> DataFrame:

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from meteoframe.llm import jaccard_join, line_dedup, packing, piece_encoding, repetition_rules, substring_dedup, token_files
 from meteoframe.llm.language_id import fit_language_model, with_language
@@ -174,6 +175,38 @@ def test_classifiers_on_held_out_texts_and_without_any(spark, sf_medium):
     assert {(r["lang_pred"], r["score"]) for r in odd} == {("und", 0.0)}
 
 
+def test_a_language_is_learned_from_whole_texts_and_may_be_unknown(spark):
+    """All documents open with the same long notice, made up for this test."""
+    rng = random.Random(3)
+    notice = "This notice may be copied freely. " * 40
+    words = {"x": ["kala", "meri", "tuuli", "saari"], "y": ["vento", "mare", "isola", "pesce"]}
+    text = lambda lang, n: " ".join(rng.choice(words[lang]) for _ in range(n))
+    docs = spark.createDataFrame([(i, lang, notice + text(lang, 300)) for i in range(20) for lang in "xy"],
+                                 "doc_id long, lang string, text string")
+    new = spark.createDataFrame([(lang, text(lang, 40), True) for lang in "xyxy"], "lang string, text string, _letters boolean")
+    found = with_language(new, fit_language_model(docs)).collect()
+    assert all(r["lang_pred"] == r["lang"] and r["_letters"] for r in found)
+    for nothing in (docs.limit(0), docs.withColumn("lang", F.lit(None).cast("string"))):
+        found = with_language(new, fit_language_model(nothing)).collect()
+        assert {(r["lang_pred"], r["score"]) for r in found} == {("und", 0.0)}
+
+
+def test_quality_follows_the_wording_of_alike_texts(spark):
+    rng = random.Random(4)
+    words = {0: ["spam", "deal", "cash", "gold"], 1: ["leaf", "tree", "bird", "pond"]}
+    text = lambda label: " ".join(rng.choice(words[label]) for _ in range(60))
+    docs = spark.createDataFrame([(i, text(i % 2)) for i in range(120)], "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 2) AS quality")
+    known = fit_neighbour_model(docs.filter("doc_id < 80"), labels, "quality")
+    scored = with_quality(docs.filter("doc_id >= 80"), known).collect()
+    assert len(scored) == 40 and all(r["predicted"] == r["doc_id"] % 2 for r in scored)
+    dealt_anew = fit_neighbour_model(docs.filter("doc_id < 80").repartition(7), labels, "quality")
+    assert {r["doc_id"]: r["score"] for r in with_quality(docs.filter("doc_id >= 80"), dealt_anew).collect()} == {
+        r["doc_id"]: r["score"] for r in scored}
+    nothing = fit_neighbour_model(docs, labels.limit(0), "quality")
+    assert {r["score"] for r in with_quality(docs, nothing).collect()} == {0.5}
+
+
 def test_nearest_vectors_without_clusters(spark):
     rng = np.random.default_rng(5)
     known = rng.normal(size=(600, 24))
