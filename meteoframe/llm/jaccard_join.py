@@ -36,6 +36,9 @@ from meteoframe.sources.tables import read_table
 SHINGLE_WORDS = 5
 #: Least similarity of linked sets, in hundredths.
 PERCENT = 80
+#: Elements of all sets for each group that prefixes are compared in; about a fifth are in
+#: prefixes. It bounds a group's size however many documents there are.
+GROUP_ELEMENTS = 8_000_000
 #: Seeds of the orders beside the first one.
 OTHER_ORDERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 #: Most frequent elements that the orders know of; more only make the index shorter.
@@ -129,9 +132,12 @@ def _orders(described: DataFrame) -> Orders:
     return Orders(top["again"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64))
 
 
-def _shared_elements(docs: DataFrame, orders, words: int, percent: int) -> DataFrame:
-    """``element, set, n`` for each prefix element that at least two sets have in their prefix."""
-    buckets = 4 * shuffle_partitions(docs)
+def _shared_elements(docs: DataFrame, orders, words: int, percent: int, elements: int) -> DataFrame:
+    """``element, set, n`` for each prefix element that at least two sets have in their prefix.
+
+    ``elements`` is the number of elements of all sets together.
+    """
+    buckets = max(4 * shuffle_partitions(docs), elements // GROUP_ELEMENTS)
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -342,7 +348,8 @@ def similar_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = P
     rows = docs.select(F.col(doc_id).cast("long").alias("_doc"), F.xxhash64(text).alias("_key"), F.col(text).alias("text"))
     described = stored(_document_sets(rows, words), "document-sets")
     orders = docs.sparkSession.sparkContext.broadcast(_orders(described))
-    index = stored(_shared_elements(rows, orders, words, percent), "shared-elements")
+    elements = described.agg(F.sum("n")).first()[0] or 0
+    index = stored(_shared_elements(rows, orders, words, percent, elements), "shared-elements")
     index = stored(_with_enough_shared(index, percent), "similar-index")
     firsts = described.filter("set IS NOT NULL").groupBy("set").agg(F.min(F.struct("_doc", "_key")).alias("first"))
     wanted = firsts.join(index.select("set").distinct(), "set", "left_semi").select("first._doc", "first._key")

@@ -31,24 +31,43 @@ from meteoframe.sources.tables import read_table
 SPACE = "▁"
 
 
+#: Bytes of text whose distinct words are split at once.
+SPLIT_BYTES = 1 << 20
+
+
+def _processor(model: bytes):
+    from sentencepiece import SentencePieceProcessor
+
+    return SentencePieceProcessor(model_proto=model)
+
+
+@lru_cache(maxsize=2)
+def written_pieces(model: bytes) -> list[bytes]:
+    """The bytes that each piece stands for; none for control pieces."""
+    known = _processor(model)
+
+    def written(i: int) -> bytes:
+        if known.is_byte(i):
+            return bytes([int(known.id_to_piece(i)[3:5], 16)])
+        if known.is_control(i) or known.is_unknown(i) or known.is_unused(i):
+            return b""
+        return known.id_to_piece(i).replace(SPACE, " ").encode()
+
+    return [written(i) for i in range(known.get_piece_size())]
+
+
 class Pieces:
     """The pieces of a model and the automaton that finds them; node 0 is its start."""
 
     def __init__(self, model: bytes):
-        from sentencepiece import SentencePieceProcessor
-
-        known = SentencePieceProcessor(model_proto=model)
-        size = known.get_piece_size()
-        self.bytes = [b""] * size
+        known = _processor(model)
         self.byte_ids = np.full(256, known.unk_id(), np.int32)
         words: dict[bytes, tuple[int, float]] = {}
-        for i in range(size):
+        for i, written in enumerate(written_pieces(model)):
             if known.is_byte(i):
-                value = int(known.id_to_piece(i)[3:5], 16)
-                self.bytes[i], self.byte_ids[value] = bytes([value]), i
-            elif not (known.is_control(i) or known.is_unknown(i) or known.is_unused(i)):
-                self.bytes[i] = known.id_to_piece(i).replace(SPACE, " ").encode()
-                words[self.bytes[i]] = i, known.get_score(i)
+                self.byte_ids[written[0]] = i
+            elif written:
+                words[written] = i, known.get_score(i)
         self.byte_score = min((s for _, s in words.values()), default=0.0) - 10
         #: Whether a word can be split without looking at the text around it.
         self.by_word = not any(b" " in w.lstrip(b" ") for w in words)
@@ -103,7 +122,7 @@ class Pieces:
         best = np.full((steps + 1, n), -np.inf)
         best[0] = 0
         last = np.zeros((steps + 1, n), np.int32)
-        back = np.ones((steps + 1, n), np.int32)
+        back = np.ones((steps + 1, n), np.uint16)
         state = np.zeros(n, np.int32)
         for step in range(steps):
             n = int(np.searchsorted(-lengths, -step, "left"))
@@ -173,7 +192,7 @@ def encode_pieces(docs: DataFrame, model: bytes, text: str = "text") -> DataFram
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = pieces_of(shared.value)
         for batch in batches:
-            for first, texts in text_chunks(batch, text):
+            for first, texts in text_chunks(batch, text, max_bytes=SPLIT_BYTES):
                 ids, before = pieces.encode(texts)
                 raw, cuts = ids.astype("<u4").tobytes(), (4 * before).tolist()
                 rows = batch.slice(first, len(texts))
@@ -193,7 +212,7 @@ def decode_pieces(encoded: DataFrame, model: bytes, text: str = "text") -> DataF
     encoded = encoded.drop(text)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        written = pieces_of(shared.value).bytes
+        written = written_pieces(shared.value)
         for batch in batches:
             texts = [None if ids is None else b"".join([written[i] for i in np.frombuffer(ids, "<u4").tolist()])[1:]
                      .decode("utf-8", "replace") for ids in batch.column("ids").to_pylist()]

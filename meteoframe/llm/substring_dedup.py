@@ -34,6 +34,10 @@ MAX_FILTER_BITS = 28
 #: Bits that a filter has for each block, while that is within the largest size.
 BITS_PER_BLOCK = 24
 
+#: Words of all documents for each group that found passages are compared in. A passage
+#: starts at a word, so this bounds a group's size however much text there is.
+GROUP_WORDS = 4_000_000
+
 SECOND_BASE = 0xA24BAED4963EE407
 FIRST_ID = -(1 << 63)
 
@@ -50,8 +54,9 @@ def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind)
 
 
-def _block_filters(docs: DataFrame, text: str, width: int) -> tuple[np.ndarray, np.ndarray, int, int]:
-    """Bits of the filters of all blocks and of repeated ones, and the powers of two of their layout."""
+def _block_filters(docs: DataFrame, text: str, width: int) -> tuple[np.ndarray, np.ndarray, int, int, int]:
+    """Bits of the filters of all blocks and of repeated ones, the powers of two of their layout,
+    and the number of blocks."""
     segment_bits = (4 * shuffle_partitions(docs) - 1).bit_length()
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,7 +92,7 @@ def _block_filters(docs: DataFrame, text: str, width: int) -> tuple[np.ndarray,
     for row in index.groupBy("segment").applyInArrow(bits, "segment int, found binary, again binary").toLocalIterator():
         for bits_of, part in zip(filters, (row["found"], row["again"])):
             bits_of[row["segment"] * size:][:size] = np.frombuffer(part, np.uint8)
-    return filters[0], filters[1], segment_bits, size_bits
+    return filters[0], filters[1], segment_bits, size_bits, n
 
 
 def _suspects(texts: Texts, words: np.ndarray, window: int, filters: tuple) -> np.ndarray:
@@ -132,9 +137,9 @@ def later_passages(docs: DataFrame, window: int = WINDOW_WORDS, text: str = "tex
     smallest document that has it; the others are decided there, so a passage of
     very many documents does not meet in one task.
     """
-    found, again, segment_bits, size_bits = _block_filters(docs, text, window // 2)
+    found, again, segment_bits, size_bits, blocks = _block_filters(docs, text, window // 2)
     filters = docs.sparkSession.sparkContext.broadcast((found, again))
-    buckets = shuffle_partitions(docs)
+    buckets = max(shuffle_partitions(docs), blocks * (window // 2) // GROUP_WORDS)
 
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

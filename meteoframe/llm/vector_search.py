@@ -29,10 +29,9 @@ NEAREST = 20
 #: Vectors from which centres and the number of lists are fitted.
 SAMPLE_VECTORS = 20_000
 MAX_LISTS = 1024
-#: Share of the lists that a query looks into, and the least number of them. Vectors without
-#: clusters need this many for well over nine in ten of the true nearest, in small tables too;
-#: the scan keeps each look short.
-PROBED_SHARE, MIN_PROBED = 0.85, 8
+#: Share of the true nearest whose lists a query must look into, and the queries on which the
+#: number of lists for this is measured. Clustered vectors need few lists, others most of them.
+LIST_RECALL, TRIED_QUERIES = 0.985, 512
 #: Vectors of a list, and queries, that one task compares.
 PART_ROWS = 16_384
 #: Dimensions added between two tests, and how sure a test must be to drop a vector.
@@ -56,7 +55,25 @@ class Index:
             np.add.at(sums, nearest, points)
             counts = np.bincount(nearest, minlength=n)[:, None]
             self.centres = np.where(counts > 0, sums / np.maximum(counts, 1), self.centres).astype(np.float32)
-        self.probed = min(n, max(MIN_PROBED, int(np.ceil(PROBED_SHARE * n))))
+        self.probed = self._lists_needed(sample, random)
+
+    def _lists_needed(self, sample: np.ndarray, random: np.random.Generator) -> int:
+        """The fewest lists that hold ``LIST_RECALL`` of the nearest of sampled queries.
+
+        In the whole table the nearest are at least as near as in the sample.
+        """
+        tried = random.choice(len(sample), min(TRIED_QUERIES, len(sample)), replace=False)
+        products = sample[tried] @ sample.T
+        products[np.arange(len(tried)), tried] = -np.inf
+        k = min(NEAREST, len(sample) - 1)
+        if not k:
+            return len(self.centres)
+        nearest = np.argpartition(-products, k - 1, axis=1)[:, :k]
+        home = self.lists(self.placed(sample), 1)[:, 0]
+        far = (self.centres ** 2).sum(1) - 2 * self.placed(sample[tried], query=True) @ self.centres.T
+        place = np.argsort(np.argsort(far, axis=1), axis=1)
+        looked = np.sort(np.take_along_axis(place, home[nearest], 1).ravel())
+        return int(looked[int(np.ceil(LIST_RECALL * len(looked))) - 1]) + 1
 
     def placed(self, vectors: np.ndarray, query: bool = False) -> np.ndarray:
         """Rotated vectors of equal length; a query is scaled to it and has no added component."""

@@ -14,7 +14,7 @@ from meteoframe.llm import jaccard_join, line_dedup, packing, piece_encoding, re
 from meteoframe.llm.language_id import fit_language_model, with_language
 from meteoframe.llm.quality_neighbours import fit_neighbour_model, with_quality
 from meteoframe.llm.token_ids import read_tokenizer
-from meteoframe.llm.vector_search import nearest_vectors
+from meteoframe.llm.vector_search import Index, nearest_vectors
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 ODD = [None, "", " \n\t", "one", "é 漢字 😀", "a " * 3000]
@@ -175,6 +175,42 @@ def test_classifiers_on_held_out_texts_and_without_any(spark, sf_medium):
     assert {(r["lang_pred"], r["score"]) for r in odd} == {("und", 0.0)}
 
 
+def test_pieces_have_the_best_total_score(spark):
+    """Compared with a plain search over all ways to split each word."""
+    from sentencepiece import SentencePieceProcessor
+
+    model = piece_encoding.read_model("piece_bpe_32k.model")
+    known = SentencePieceProcessor(model_proto=model)
+    pieces = piece_encoding.pieces_of(model)
+    scores = {w: known.get_score(i) for i, w in enumerate(piece_encoding.written_pieces(model))
+              if w and not known.is_byte(i)}
+    rng = random.Random(6)
+    texts = ["".join(rng.choice("aaeinorst é漢") for _ in range(rng.randrange(1, 25))) for _ in range(60)]
+    for row in piece_encoding.encode_pieces(_table(spark, texts), model).collect():
+        data = (" " + texts[row["doc_id"]]).encode()
+        best = [0.0]
+        for end in range(1, len(data) + 1):
+            best.append(max([best[end - 1] + pieces.byte_score] + [
+                best[start] + scores[data[start:end]] for start in range(end) if data[start:end] in scores]))
+        ids = np.frombuffer(row["ids"], "<u4").tolist()
+        assert sum(pieces.byte_score if known.is_byte(i) else known.get_score(i) for i in ids) == pytest.approx(best[-1])
+
+
+def test_packing_is_as_tight_as_a_plain_best_fit(spark):
+    rng = random.Random(8)
+    docs = _table(spark, [" ".join(rng.choice(["tree", "bird"]) for _ in range(rng.randrange(1, 600))) for _ in range(120)])
+    rows = packing.pack_documents(docs, read_tokenizer("word_bpe_49k.json"), 1, capacity=256).collect()
+    pieces = sorted((r["length"] for r in rows), reverse=True)
+    room: list[int] = []
+    for length in pieces:
+        fitting = [i for i, free in enumerate(room) if free >= length]
+        if fitting:
+            room[min(fitting, key=lambda i: room[i])] -= length
+        else:
+            room.append(256 - length)
+    assert len({r["sequence_id"] for r in rows}) <= len(room) + 1
+
+
 def test_a_language_is_learned_from_whole_texts_and_may_be_unknown(spark):
     """All documents open with the same long notice, made up for this test."""
     rng = random.Random(3)
@@ -222,6 +258,15 @@ def test_nearest_vectors_without_clusters(spark):
     assert np.mean([len({*found[q]} & {*best[q]}) / 10 for q in best]) >= 0.9
 
 
+def test_clustered_vectors_need_few_lists():
+    random = np.random.default_rng(9)
+    centres = random.normal(size=(40, 24)) * 6
+    clustered = centres[random.integers(0, 40, 4000)] + random.normal(size=(4000, 24))
+    index = lambda sample: Index(sample, float(np.linalg.norm(sample, axis=1).max()))
+    few, many = index(clustered), index(random.normal(size=(4000, 24)))
+    assert few.probed < len(few.centres) / 3 < many.probed
+
+
 def test_nearest_vectors_of_a_small_table(spark, sf_medium):
     table = spark.read.parquet(f"{sf_medium}/embeddings.parquet").select("vec_id", "embedding")
     rows = table.collect()
