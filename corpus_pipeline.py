@@ -17,20 +17,20 @@ from meteoframe.sources.tables import read_table
 
 
 def _packed(docs: DataFrame) -> DataFrame:
-    """``doc_id, text`` and the whole row as ``document``, so no name clashes with what a stage adds."""
-    return docs.select("doc_id", "text", F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("document"))
+    """``doc_id, text`` and all other columns as ``document``, so no name clashes with what a stage adds."""
+    return docs.select("doc_id", "text", F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("document"))
 
 
-def _unpacked(kept: DataFrame, docs: DataFrame) -> DataFrame:
-    """The columns of ``docs``, with the text as the stage left it and ``n_chars`` following it."""
-    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
-    return kept.select(*(new.get(c, F.col(f"document.`{c}`")).alias(c) for c in docs.columns))
+def _unpacked(kept: DataFrame, docs: DataFrame, changed: bool = True) -> DataFrame:
+    """The columns of ``docs`` again. Where a stage changes texts, ``n_chars`` follows them."""
+    new = {"text": F.col("text")} | ({"n_chars": F.length("text").cast("long")} if changed else {})
+    return kept.select(*((new[c] if c in new else F.col(f"document.`{c}`")).alias(c) for c in docs.columns))
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that pass the rules on length and repetition."""
     judged = repetition_rules.with_verdict(repetition_rules.with_repetition_measures(_packed(docs)))
-    return judged.filter("kept").select("document.*")
+    return _unpacked(judged.filter("kept"), docs, changed=False)
 
 
 def line_runs(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -51,7 +51,7 @@ def similar_documents(spark: SparkSession, docs: DataFrame, tables: str) -> Data
               .groupBy("group_key", F.when(F.col("group_key").isNull(), F.col("row")).alias("wordless"))
               .agg(F.min("row").alias("row")).select("row"))
     rows = _packed(docs).withColumn("row", F.struct("doc_id", F.xxhash64("text").alias("text_key"))).dropDuplicates(["row"])
-    return rows.join(firsts, "row", "left_semi").select("document.*")
+    return _unpacked(rows.join(firsts, "row", "left_semi"), docs, changed=False)
 
 
 def shared_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
