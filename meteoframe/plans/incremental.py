@@ -66,7 +66,7 @@ def loaded_stations(spark: SparkSession, root: str) -> DataFrame:
 
 # --- keyed upserts ------------------------------------------------------------------------
 
-def _merge_batch(spark: SparkSession, root: str, batch: DataFrame, partition: str, merge) -> None:
+def merge_batch(spark: SparkSession, root: str, batch: DataFrame, partition: str, merge) -> None:
     """Replaces the partitions that ``batch`` touches by ``merge`` of their rows and the batch's."""
     store = VersionedStore(spark, root)
     touched = partition_folders(batch, partition)
@@ -84,7 +84,7 @@ def upsert_subdaily(spark: SparkSession, root: str, batch: DataFrame) -> None:
     air temperature, null lowest and NaN highest). An empty batch changes nothing.
     """
     batch = batch.withColumn(MONTH_PARTITION, F.trunc(utc_date(READING_TIME), "month"))
-    _merge_batch(spark, root, batch, MONTH_PARTITION, latest_versions)
+    merge_batch(spark, root, batch, MONTH_PARTITION, latest_versions)
 
 
 def upsert_daily(spark: SparkSession, root: str, batch: DataFrame,
@@ -95,7 +95,7 @@ def upsert_daily(spark: SparkSession, root: str, batch: DataFrame,
     An empty batch changes nothing.
     """
     batch = batch.select(GHCN_ID, DATE, *measures).withColumn(YEAR_PARTITION, F.year(DATE))
-    _merge_batch(spark, root, batch, YEAR_PARTITION, lambda rows: merge_daily_repeats(
+    merge_batch(spark, root, batch, YEAR_PARTITION, lambda rows: merge_daily_repeats(
         rows, keys=(GHCN_ID, DATE, YEAR_PARTITION), measures=measures))
 
 
