@@ -10,48 +10,63 @@ a batch that is loaded twice makes a difference.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meteoframe.functions.time import utc_date
 from meteoframe.operators.merge import latest_versions
-from meteoframe.plans.incremental import ROWS, merge_batch
+from meteoframe.plans.incremental import ROWS, merge_batch, stage_merge
 from meteoframe.schemas import READING_TIME, RECEIVED_AT, STATION_ID, SUBDAILY_MEASURES
 from meteoframe.session import scratch_path
 from meteoframe.sources.tables import read_table
-from meteoframe.sources.versions import VersionedStore
+from meteoframe.sources.versions import VersionedStore, Written
 
 RECEIVED_PARTITION = "received_month"
+#: Months that are written at the same time.
+MONTHS_AT_ONCE = 8
 _READING = (STATION_ID, READING_TIME)
 
 
-def received_month():
-    return F.trunc(utc_date(RECEIVED_AT), "month")
+def _with_month(obs: DataFrame) -> DataFrame:
+    month = F.trunc(utc_date(RECEIVED_AT), "month")
+    return obs.select(*_READING, RECEIVED_AT, *SUBDAILY_MEASURES, month.alias(RECEIVED_PARTITION))
 
 
-def add_to_history(spark: SparkSession, root: str, batch: DataFrame) -> None:
-    """Adds received readings to the history at ``root``; readers see all of them or none.
+def _one_per_receipt(rows: DataFrame) -> DataFrame:
+    """Of rows that give one reading at the same moment, that with the greatest measures.
 
-    Of rows that give one reading at the same moment, that with the greatest measures stays,
-    compared in the order of ``SUBDAILY_MEASURES`` (null lowest, NaN highest).
+    They are compared in the order of ``SUBDAILY_MEASURES``, null lowest and NaN highest.
     """
-    rows = batch.select(*_READING, RECEIVED_AT, *SUBDAILY_MEASURES, received_month().alias(RECEIVED_PARTITION))
-    merge_batch(spark, root, rows, RECEIVED_PARTITION, lambda received: latest_versions(
-        received, keys=(*_READING, RECEIVED_AT, RECEIVED_PARTITION)))
+    return latest_versions(rows, keys=(*_READING, RECEIVED_AT, RECEIVED_PARTITION))
+
+
+def add_to_history(spark: SparkSession, root: str, batch: DataFrame) -> None:
+    """Adds received readings to the history at ``root``; readers see all of them or none."""
+    merge_batch(spark, root, _with_month(batch), RECEIVED_PARTITION, _one_per_receipt)
 
 
 def load_history(spark: SparkSession, root: str, obs: DataFrame) -> None:
-    """Adds ``obs`` to the history month by month received, the oldest first.
+    """Adds ``obs`` to the history in one batch per month received, the oldest first.
 
-    A run that stops has loaded whole months; run again, it gives the same store.
+    Several months are written at once, as they share no partition, but each becomes visible
+    by itself. A run that stops has loaded whole months; run again, it gives the same store.
     """
-    months = [r[0] for r in obs.select(received_month().alias("month")).distinct().orderBy("month").collect()]
-    for month in months:
+    store = VersionedStore(spark, root)
+    rows = _with_month(obs)
+    months = [r[0] for r in rows.select(RECEIVED_PARTITION).distinct().orderBy(RECEIVED_PARTITION).collect()]
+
+    def stage(month: dt.date) -> Written:
         start = dt.datetime(month.year, month.month, 1, tzinfo=dt.timezone.utc)
         end = dt.datetime(month.year + month.month // 12, month.month % 12 + 1, 1, tzinfo=dt.timezone.utc)
         # A plain range on the stored column lets the scan skip what came in other months.
-        add_to_history(spark, root, obs.filter((F.col(RECEIVED_AT) >= F.lit(start)) & (F.col(RECEIVED_AT) < F.lit(end))))
+        batch = rows.filter((F.col(RECEIVED_AT) >= F.lit(start)) & (F.col(RECEIVED_AT) < F.lit(end)))
+        return stage_merge(store, batch, RECEIVED_PARTITION, [f"{RECEIVED_PARTITION}={month}"], _one_per_receipt)
+
+    with ThreadPoolExecutor(MONTHS_AT_ONCE) as pool:
+        for written in pool.map(stage, months):
+            store.publish(replaced=[written])
 
 
 def _received(spark: SparkSession, root: str) -> DataFrame:

@@ -66,15 +66,19 @@ def loaded_stations(spark: SparkSession, root: str) -> DataFrame:
 
 # --- keyed upserts ------------------------------------------------------------------------
 
+def stage_merge(store: VersionedStore, batch: DataFrame, partition: str, touched: Sequence[str], merge) -> Written:
+    """Writes ``merge`` of the rows of ``batch`` and those of the partitions ``touched``, which hold all its keys."""
+    if ROWS in store.tables():
+        batch = store.read(ROWS, touched).select(*batch.columns).unionByName(batch)
+    return store.write(ROWS, merge(batch), partition)
+
+
 def merge_batch(spark: SparkSession, root: str, batch: DataFrame, partition: str, merge) -> None:
     """Replaces the partitions that ``batch`` touches by ``merge`` of their rows and the batch's."""
     store = VersionedStore(spark, root)
     touched = partition_folders(batch, partition)
-    if not touched:
-        return
-    if ROWS in store.tables():
-        batch = store.read(ROWS, touched).select(*batch.columns).unionByName(batch)
-    store.publish(replaced=[store.write(ROWS, merge(batch), partition)])
+    if touched:
+        store.publish(replaced=[stage_merge(store, batch, partition, touched, merge)])
 
 
 def upsert_subdaily(spark: SparkSession, root: str, batch: DataFrame) -> None:

@@ -32,6 +32,16 @@ def require_folder(spark: SparkSession, path: str) -> None:
         raise FileNotFoundError(f"raw folder not found: {path}")
 
 
+def read_whole_text(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    fs, hpath = _fs_path(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def write_whole_text(spark: SparkSession, path: str, text: str) -> None:
     """Writes a small file that appears at ``path`` complete or not at all; an existing one is an error."""
     fs, hpath = _fs_path(spark, path)

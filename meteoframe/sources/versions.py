@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from meteoframe.sources.files import matching_paths, write_whole_text
+from meteoframe.sources.files import matching_paths, read_whole_text, write_whole_text
 
 #: Folder level that holds the files of one update.
 RUN = "run"
@@ -52,7 +52,7 @@ class VersionedStore:
         found = self._snapshots()
         if not found:
             return {}
-        return json.loads(self.spark.read.text(found[-1], wholetext=True).first()[0])
+        return json.loads(read_whole_text(self.spark, found[-1]))
 
     def write(self, table: str, rows: DataFrame, partition: str | None = None) -> Written:
         """Writes ``rows`` to new folders, one per value of ``partition``."""

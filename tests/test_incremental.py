@@ -7,11 +7,11 @@ from __future__ import annotations
 
 import pytest
 
-from meteoframe.plans import incremental
+from meteoframe.plans import history, incremental
 from meteoframe.plans.unify import unified_observations
 from meteoframe.sources import versions
 from meteoframe.sources.versions import VersionedStore
-from tests.frames import CROSSWALK_SCHEMA, SUBDAILY_META_SCHEMA, daily_obs, frame, sorted_rows, subdaily_obs
+from tests.frames import CROSSWALK_SCHEMA, SUBDAILY_META_SCHEMA, daily_obs, frame, sorted_rows, subdaily_obs, ts
 
 
 class Stopped(Exception):
@@ -120,6 +120,38 @@ def test_a_refresh_equals_a_rebuild_and_keeps_other_months(spark, scratch, stops
     assert {p for p in parts if parts[p] == after[p]} == {"obs_month=2024-02-01"}
 
 
+def test_history_keeps_every_version_whatever_the_order_of_batches(spark, scratch, stops):
+    nan = float("nan")
+    rows = [("A", "2024-01-01 00:00", 1.0, None, "2024-01-01 01:00"), ("A", "2024-01-01 00:00", 1.0, None, "2024-01-02 00:00"),
+            ("A", "2024-01-01 00:00", 2.0, None, "2024-03-01 00:00"), ("A", "2024-01-01 00:00", None, 5.0, "2024-03-01 00:00"),
+            ("A", "2024-01-01 00:00", 1.0, None, "2024-12-31 23:59"), ("a", "2024-01-01 00:00", nan, nan, "2024-01-05 00:00"),
+            ("a", "2024-01-01 00:00", nan, nan, "2024-02-05 00:00"), ("N", "2024-01-01 00:00", None, None, "2024-01-05 00:00")]
+    read = lambda root: [(r.Station_ID, r.version, str(r.air_temp), f"{r.valid_from:%m-%d}", r.valid_to and f"{r.valid_to:%m-%d}")
+                         for r in history.read_history(spark, root).orderBy("Station_ID", "version").collect()]
+    want = [("A", 1, "1.0", "01-01", "03-01"), ("A", 2, "2.0", "03-01", "12-31"), ("A", 3, "1.0", "12-31", None),
+            ("N", 1, "None", "01-05", None), ("a", 1, "nan", "01-05", None)]
+
+    late_first = f"{scratch}/late-first"
+    history.add_to_history(spark, late_first, subdaily_obs(spark, rows[3:]))
+    before = read(late_first)
+    assert before[0] == ("A", 1, "None", "03-01", "12-31")
+
+    def unchanged():
+        assert read(late_first) == before
+
+    stops(lambda: history.load_history(spark, late_first, subdaily_obs(spark, rows[:3])), unchanged)
+    assert read(late_first) == want
+    at_once = f"{scratch}/at-once"
+    for _ in range(2):
+        history.load_history(spark, at_once, subdaily_obs(spark, rows))
+        assert read(at_once) == want
+
+    known = lambda moment: {r.Station_ID: str(r.air_temp) for r in history.read_as_of(spark, at_once, ts(moment)).collect()}
+    assert known("2024-01-01 00:59") == {}
+    assert known("2024-02-29 23:59") == {"A": "1.0", "N": "None", "a": "nan"}
+    assert known("2024-03-01 00:00")["A"] == "2.0"
+
+
 def test_a_table_may_gain_columns_and_a_snapshot_is_published_once(spark, scratch):
     store = VersionedStore(spark, scratch)
     with pytest.raises(FileNotFoundError):
