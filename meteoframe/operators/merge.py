@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meteoframe.functions.numeric import nan_high_key
 from meteoframe.schemas import DAILY_MEASURES, DATE, GHCN_ID, READING_TIME, RECEIVED_AT, STATION_ID
 
 
@@ -26,18 +25,14 @@ def latest_versions(obs: DataFrame, tie_break: str = "air_temp",
                     keys: Sequence[str] = (STATION_ID, READING_TIME)) -> DataFrame:
     """One row per station and instant: the latest ``received_at`` wins.
 
-    Ties go to the greatest ``tie_break`` value (null lowest, NaN highest);
-    rows still tied are identical in every output column. The winner is found
-    with ``max_by`` over a sort key, an aggregate that combines partially
-    before the shuffle, so repeated instants never gather into one task.
+    Ties go to the greatest ``tie_break`` value, then to the greatest other columns in their
+    order (null lowest, NaN highest). A version is one struct in this order, so its maximum is
+    the winner and a row travels once.
     """
-    columns = obs.columns
-    order_key = F.struct(F.col(RECEIVED_AT).alias("r"), nan_high_key(tie_break).alias("t"),
-                         *[F.col(c).alias(f"c{i}") for i, c in enumerate(columns)
-                           if c not in keys])
-    winner = F.max_by(F.struct(*[F.col(c) for c in columns if c not in keys]), order_key)
-    return (obs.groupBy(*keys).agg(winner.alias("w"))
-            .select(*keys, "w.*").select(*columns))
+    first = [c for c in (RECEIVED_AT, tie_break) if c not in keys]
+    version = F.struct(*first, *(c for c in obs.columns if c not in (*keys, *first)))
+    return (obs.groupBy(*keys).agg(F.max(version).alias("w"))
+            .select(*keys, "w.*").select(*obs.columns))
 
 
 def latest_values(obs: DataFrame, measure: str) -> DataFrame:

@@ -7,7 +7,9 @@ store as it was and can simply be run again.
   station rows and the list of loaded files become visible together.
 * ``upsert_subdaily`` / ``upsert_daily`` merge a batch into a keyed table. Only the months
   (years for daily rows) that the batch touches are written anew. Merging does not depend on
-  order, and applying a batch twice changes nothing.
+  order, and applying a batch twice changes nothing. A few readings for a large month are
+  stored beside it and merged when read, until they are as many as the month's own rows; so a
+  late reading does not cost a rewrite of its month.
 * ``refresh_unified`` recomputes the unified station-days touched by late or new readings and
   replaces the months that hold them.
 """
@@ -15,6 +17,7 @@ store as it was and can simply be run again.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +34,8 @@ MONTH_PARTITION = "obs_month"
 YEAR_PARTITION = "obs_year"
 #: The one table of a keyed store.
 ROWS = "rows"
+#: Tasks that the readings of one month are dealt to when it is written.
+MONTH_SLOTS = 8
 
 
 # --- loading newly arrived station files -----------------------------------------------
@@ -66,11 +71,12 @@ def loaded_stations(spark: SparkSession, root: str) -> DataFrame:
 
 # --- keyed upserts ------------------------------------------------------------------------
 
-def stage_merge(store: VersionedStore, batch: DataFrame, partition: str, touched: Sequence[str], merge) -> Written:
+def stage_merge(store: VersionedStore, batch: DataFrame, partition: str, touched: Sequence[str], merge,
+                gathered: bool = False) -> Written:
     """Writes ``merge`` of the rows of ``batch`` and those of the partitions ``touched``, which hold all its keys."""
     if ROWS in store.tables():
         batch = store.read(ROWS, touched).select(*batch.columns).unionByName(batch)
-    return store.write(ROWS, merge(batch), partition)
+    return store.write(ROWS, merge(batch), partition, gathered)
 
 
 def merge_batch(spark: SparkSession, root: str, batch: DataFrame, partition: str, merge) -> None:
@@ -81,6 +87,13 @@ def merge_batch(spark: SparkSession, root: str, batch: DataFrame, partition: str
         store.publish(replaced=[stage_merge(store, batch, partition, touched, merge)])
 
 
+def _current_readings(rows: DataFrame) -> DataFrame:
+    """The current version of every reading, after one shuffle that also places rows for writing."""
+    slot = F.pmod(F.xxhash64(STATION_ID, READING_TIME), F.lit(MONTH_SLOTS))
+    dealt = rows.withColumn("_slot", slot).repartition(MONTH_PARTITION, "_slot")
+    return latest_versions(dealt, keys=(MONTH_PARTITION, STATION_ID, READING_TIME, "_slot")).drop("_slot")
+
+
 def upsert_subdaily(spark: SparkSession, root: str, batch: DataFrame) -> None:
     """Merges readings into the store at ``root``, keyed by station and instant.
 
@@ -88,7 +101,15 @@ def upsert_subdaily(spark: SparkSession, root: str, batch: DataFrame) -> None:
     air temperature, null lowest and NaN highest). An empty batch changes nothing.
     """
     batch = batch.withColumn(MONTH_PARTITION, F.trunc(utc_date(READING_TIME), "month"))
-    merge_batch(spark, root, batch, MONTH_PARTITION, latest_versions)
+    new = {f"{MONTH_PARTITION}={month}": n for month, n in batch.groupBy(MONTH_PARTITION).count().collect()}
+    if not new:
+        return
+    store = VersionedStore(spark, root)
+    stored = store.run_sizes(ROWS, MONTH_PARTITION, new)
+    beside = {m for m, sizes in stored.items() if new[m] + sum(sizes) < 2 * max(sizes)}
+    written = stage_merge(store, batch, MONTH_PARTITION, sorted(new.keys() - beside), _current_readings, gathered=True)
+    store.publish(replaced=[replace(written, parts=tuple(p for p in written.parts if p not in beside))],
+                  added=[replace(written, parts=tuple(p for p in written.parts if p in beside))])
 
 
 def upsert_daily(spark: SparkSession, root: str, batch: DataFrame,
@@ -105,7 +126,13 @@ def upsert_daily(spark: SparkSession, root: str, batch: DataFrame,
 
 def read_keyed_store(spark: SparkSession, root: str) -> DataFrame:
     """The current rows of a store that an upsert or ``write_unified`` made."""
-    return VersionedStore(spark, root).read(ROWS).drop(MONTH_PARTITION, YEAR_PARTITION)
+    store = VersionedStore(spark, root)
+    parts = store.tables().get(ROWS, {"parts": {}})["parts"]
+    # Only readings are stored beside the rows that they update.
+    waiting = [part for part, runs in parts.items() if len(runs) > 1]
+    rows = store.read(ROWS) if not waiting else store.read(ROWS, parts.keys() - waiting).unionByName(
+        _current_readings(store.read(ROWS, waiting)))
+    return rows.drop(MONTH_PARTITION, YEAR_PARTITION)
 
 
 # --- refreshing the unified record --------------------------------------------------------

@@ -54,8 +54,11 @@ class VersionedStore:
             return {}
         return json.loads(read_whole_text(self.spark, found[-1]))
 
-    def write(self, table: str, rows: DataFrame, partition: str | None = None) -> Written:
-        """Writes ``rows`` to new folders, one per value of ``partition``."""
+    def write(self, table: str, rows: DataFrame, partition: str | None = None, gathered: bool = False) -> Written:
+        """Writes ``rows`` to new folders, one per value of ``partition``.
+
+        ``gathered`` rows are not shuffled again: those of a partition already lie in few tasks.
+        """
         run = uuid.uuid4().hex
         path = f"{self.root}/{table}/{RUN}={run}"
         if partition is None:
@@ -63,7 +66,8 @@ class VersionedStore:
             parts = ("",)
         else:
             # Rows of a partition meet in few files; adaptive execution splits large ones.
-            rows.hint("rebalance", F.col(partition)).write.partitionBy(partition).parquet(path)
+            placed = rows if gathered else rows.hint("rebalance", F.col(partition))
+            placed.write.partitionBy(partition).parquet(path)
             parts = tuple(sorted(p.rstrip("/").rsplit("/", 1)[1] for p in matching_paths(self.spark, f"{path}/{partition}=*")))
         return Written(table, run, parts, rows.schema)
 
@@ -92,6 +96,17 @@ class VersionedStore:
                           [f"{RUN}={run}/{part}" for part, runs in state["parts"].items()
                            if parts is None or part in parts for run in runs])
 
+    def run_sizes(self, table: str, partition: str, parts: Collection[str]) -> dict[str, list[int]]:
+        """How many rows each current update holds of the partitions ``parts``."""
+        sizes: dict[str, list[int]] = {}
+        state = self.tables().get(table, {"parts": {}})
+        folders = [f"{RUN}={run}/{part}" for part in parts for run in state["parts"].get(part, [])]
+        if folders:
+            schema = StructType([f for f in StructType.fromJson({"type": "struct", "fields": state["fields"]}) if f.name == partition])
+            for value, _, n in self._with_run(table, schema, folders).groupBy(partition, RUN).count().collect():
+                sizes.setdefault(f"{partition}={value}", []).append(n)
+        return sizes
+
     def read_written(self, written: Written) -> DataFrame:
         """The rows of an update that is not published yet."""
         return self._rows(written.table, written.schema, [f"{RUN}={written.run}/{part}" for part in written.parts])
@@ -99,9 +114,12 @@ class VersionedStore:
     def _rows(self, table: str, schema: StructType, folders: list[str]) -> DataFrame:
         if not folders:
             return self.spark.createDataFrame([], schema)
+        return self._with_run(table, schema, folders).drop(RUN)
+
+    def _with_run(self, table: str, schema: StructType, folders: list[str]) -> DataFrame:
         base = f"{self.root}/{table}"
         return (self.spark.read.schema(StructType([*schema.fields, StructField(RUN, StringType())]))
-                .option("basePath", base).parquet(*(f"{base}/{folder}" for folder in folders)).drop(RUN))
+                .option("basePath", base).parquet(*(f"{base}/{folder}" for folder in folders)))
 
 
 def partition_folders(rows: DataFrame, partition: str) -> list[str]:

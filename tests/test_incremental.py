@@ -161,3 +161,25 @@ def test_a_table_may_gain_columns_and_a_snapshot_is_published_once(spark, scratc
     assert sorted(map(tuple, store.read("t").collect())) == [(1, None), (2, "x")]
     with pytest.raises(FileExistsError):
         versions.write_whole_text(spark, f"{scratch}/_snapshots/0000000001.json", "{}")
+
+
+def test_a_late_reading_does_not_rewrite_its_month(spark, scratch):
+    month = subdaily_obs(spark, [("A", f"2024-01-{day:02} 00:00", 1.0, None) for day in range(1, 21)])
+    late = lambda day, air: subdaily_obs(spark, [("A", f"2024-01-{day:02} 00:00", air, None, "2024-03-01 00:00")])
+    runs = lambda: VersionedStore(spark, scratch).tables()["rows"]["parts"]["obs_month=2024-01-01"]
+    incremental.upsert_subdaily(spark, scratch, month)
+    first = runs()
+    for day in (3, 25, 3):
+        incremental.upsert_subdaily(spark, scratch, late(day, 7.0))
+    assert runs()[0] == first[0] and len(runs()) == 4
+    want = [1.0, 1.0, 7.0] + [1.0] * 17 + [7.0]
+    read = lambda: [r.air_temp for r in incremental.read_keyed_store(spark, scratch).orderBy("Date_Time_Local").collect()]
+    assert read() == want
+    incremental.upsert_subdaily(spark, scratch, month)  # as many rows as the month has, so it is merged
+    assert len(runs()) == 1 and read() == want
+
+
+def test_merged_readings_are_shuffled_once_and_carried_once(spark):
+    rows = subdaily_obs(spark, [("A", "2024-01-01 00:00", 1.0, None)]).selectExpr("*", "to_date(Date_Time_Local) AS obs_month")
+    plan = incremental._current_readings(rows)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "max_by" not in plan
