@@ -60,8 +60,8 @@ class Partials:
     from_rows: Callable[[], dict[str, Column]]
     merge: dict[str, Callable[[str], Column]]
 
-    def of_rows(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*self.keys).agg(*(c.alias(name) for name, c in self.from_rows().items()))
+    def of_rows(self, rows: DataFrame, *more: Column) -> DataFrame:
+        return rows.groupBy(*self.keys).agg(*(c.alias(name) for name, c in self.from_rows().items()), *more)
 
     def merged(self, groups: DataFrame, *more: Column) -> DataFrame:
         return groups.groupBy(*self.keys).agg(*(f(name).alias(name) for name, f in self.merge.items()), *more)
@@ -112,11 +112,13 @@ def _add_batch(spark: SparkSession, store: str, batch_id: int, rows: DataFrame,
     finished = _finished_batches(spark, store)
     if batch_id in finished:
         return
-    groups = parts.of_rows(rows)
+    # Stored once, as the latest receipt must be known before groups are marked as closed.
+    counted = parts.of_rows(rows, F.max(F.unix_micros(RECEIVED_AT)).alias("latest")).checkpoint()
+    latest = counted.agg(F.max("latest")).first()[0]
+    groups = counted.drop("latest")
     if finished:
         before = _read_batches(spark, store, [finished[max(finished)]], parts).filter("open = 1")
         groups = parts.merged(groups.unionByName(before.select(*groups.columns)))
-    latest = rows.agg(F.max(F.unix_micros(RECEIVED_AT))).first()[0]
     groups = groups.withColumn("open", F.when(F.unix_micros("close") < F.lit(latest), 0).otherwise(1))
     groups.write.partitionBy("open").parquet(f"{store.rstrip('/')}/batch={batch_id}/attempt=t{uuid.uuid4().hex}")
 

@@ -65,3 +65,17 @@ def test_a_replayed_batch_and_an_unfinished_one_change_nothing(spark, scratch):
     jobs.DAY_PARTIALS.of_rows(rows).withColumn("open", jobs.F.lit(1)).write.partitionBy("open") \
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{store}/batch=1/attempt=t1")
     assert sorted_rows(jobs.read_daily_rollup(spark, store)) == want
+
+
+def test_a_micro_batch_is_read_once(spark, scratch):
+    rows = subdaily_obs(spark, [("A", f"2024-01-0{d} 00:00", 1.0, 1.0) for d in (1, 2, 3)]).selectExpr(
+        "*", "to_date(Date_Time_Local) AS date", "Date_Time_Local + INTERVAL 3 DAYS AS close")
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    jobs._add_batch(spark, f"{scratch}/days", 0, rows.mapInPandas(count, rows.schema), jobs.DAY_PARTIALS)
+    assert seen.value == 3 and jobs.read_daily_rollup(spark, f"{scratch}/days").count() == 3
