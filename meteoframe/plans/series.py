@@ -16,8 +16,10 @@ from meteoframe.functions.time import (
     hours_between,
     local_day_seconds,
     local_wall_clock,
+    utc_date,
     utc_wall_clock,
 )
+from meteoframe.operators.joins import broadcast_if_small
 from meteoframe.operators.merge import latest_values
 from meteoframe.operators.rollup import ZONE, exact_sum, with_local_date
 from meteoframe.operators.sequence import runs, with_neighbors
@@ -137,29 +139,43 @@ def hourly_interpolated_temp(obs: DataFrame,
     return exact.unionByName(between)
 
 
-def temperature_runs(obs: DataFrame) -> DataFrame:
-    """Readings with a real air temperature; consecutive ones with the same value share ``run_id``."""
-    readings = readings_by_instant(obs).select(STATION_ID, READING_TIME, "air_temp")
-    paired = with_neighbors(readings, [STATION_ID], READING_TIME, ["air_temp"])
-    air, prev = F.col("air_temp"), F.col("prev_air_temp")
-    continues = is_measured(air) & is_measured(prev) & (air == prev)
-    numbered = runs(paired, [STATION_ID], READING_TIME, ~F.coalesce(continues, F.lit(False)))
-    return numbered.filter(is_measured("air_temp")).select(STATION_ID, READING_TIME, "air_temp", "run_id")
-
-
 def stuck_sensor_runs(obs: DataFrame, min_readings: int = STUCK_MIN_READINGS) -> DataFrame:
-    """Runs of at least ``min_readings`` consecutive readings with one exact air temperature."""
-    grouped = temperature_runs(obs).groupBy(STATION_ID, "run_id").agg(
-        F.min(READING_TIME).alias("run_start"), F.max(READING_TIME).alias("run_end"),
-        F.count(F.lit(1)).alias("n_readings"), F.min("air_temp").alias("air_temp"))
-    return grouped.filter(F.col("n_readings") >= min_readings).drop("run_id")
+    """Runs of at least ``min_readings`` consecutive readings with one exact air temperature.
+
+    Each UTC day is cut into runs by itself. Only its first and last run can go on in another
+    day, so of the others those that are too short are dropped before days are joined up.
+    """
+    air = F.col("air_temp")
+    same = lambda before: F.coalesce(is_measured(air) & (air == before), F.lit(False))
+    in_day = Window.partitionBy(STATION_ID, "day").orderBy(READING_TIME)
+    pieces = (readings_by_instant(obs).select(STATION_ID, READING_TIME, "air_temp", utc_date(READING_TIME).alias("day"))
+              .withColumn("starts", (~same(F.lag("air_temp").over(in_day))).cast("long"))
+              .withColumn("run", F.sum("starts").over(in_day))
+              .groupBy(STATION_ID, "day", "run").agg(
+                  F.min(READING_TIME).alias("run_start"), F.max(READING_TIME).alias("run_end"),
+                  F.count(F.lit(1)).alias("n_readings"), F.min("air_temp").alias("air_temp")))
+    at_edge = (F.col("run") == 1) | F.lead("run").over(Window.partitionBy(STATION_ID, "day").orderBy("run")).isNull()
+    # Runs inside a day keep to it; the others are ordered over the days of their station.
+    kept = (pieces.withColumn("inside", F.when(~at_edge, F.col("day")))
+            .filter(F.col("inside").isNull() | (F.col("n_readings") >= min_readings)))
+    over_days = Window.partitionBy(STATION_ID, "inside").orderBy("run_start")
+    goes_on = same(F.lag("air_temp").over(over_days)) & (F.lag("day").over(over_days) < F.col("day"))
+    return (kept.withColumn("starts", (~F.coalesce(goes_on, F.lit(False))).cast("long"))
+            .withColumn("run", F.sum("starts").over(over_days))
+            .groupBy(STATION_ID, "inside", "run").agg(
+                F.min("run_start").alias("run_start"), F.max("run_end").alias("run_end"),
+                F.sum("n_readings").alias("n_readings"), F.min("air_temp").alias("air_temp"))
+            .filter((F.col("n_readings") >= min_readings) & is_measured("air_temp")).drop("inside", "run"))
 
 
 def stuck_readings(obs: DataFrame, min_readings: int = STUCK_MIN_READINGS) -> DataFrame:
     """The readings of all stuck runs."""
-    numbered = temperature_runs(obs)
-    long = numbered.groupBy(STATION_ID, "run_id").count().filter(F.col("count") >= min_readings)
-    return numbered.join(long, [STATION_ID, "run_id"], "left_semi").select(STATION_ID, READING_TIME)
+    days = F.sequence(utc_date("run_start"), utc_date("run_end"))
+    stuck = stuck_sensor_runs(obs, min_readings).select(STATION_ID, "run_start", "run_end", F.explode(days).alias("day"))
+    return (obs.select(STATION_ID, READING_TIME, utc_date(READING_TIME).alias("day"))
+            .join(broadcast_if_small(stuck), [STATION_ID, "day"])
+            .filter(F.col(READING_TIME).between(F.col("run_start"), F.col("run_end")))
+            .select(STATION_ID, READING_TIME).distinct())
 
 
 def spike_readings(obs: DataFrame, delta: float = SPIKE_DELTA,

@@ -15,6 +15,7 @@ from meteoframe.operators.graph import connected_components
 from meteoframe.operators.rank import top_ranked
 from meteoframe.operators.sequence import with_neighbors, with_running_sum
 from meteoframe.operators.spatial import nearest, pairs_within
+from tests.frames import subdaily_obs
 
 UTC = dt.timezone.utc
 
@@ -135,3 +136,19 @@ def test_station_groups_match_union_find(spark):
     got = {(r["kind"], r["node_id"]): (r["group_id"], r["group_size"])
            for r in linked_station_groups(crosswalk).collect()}
     assert got == want
+
+
+def test_stuck_runs_go_on_over_midnight_without_a_join(spark):
+    from meteoframe.plans.series import stuck_readings, stuck_sensor_runs
+
+    steady = lambda day, hours, air: [("S", f"2024-01-{day:02} {h:02}:00", air, None) for h in hours]
+    obs = subdaily_obs(spark, [
+        *steady(1, range(18, 24), 5.0), *steady(2, range(6), 5.0),                             # 12 over midnight
+        *steady(4, range(3), 1.0), *steady(4, range(3, 16), 2.0), *steady(4, range(16, 24), 1.0),  # 13 within a day
+        *steady(5, range(3), 1.0), ("S", "2024-01-05 03:00", None, None), *steady(5, range(4, 9), 1.0)])
+    runs = stuck_sensor_runs(obs)
+    assert sorted((r.run_start.isoformat(" "), r.n_readings, r.air_temp) for r in runs.collect()) == [
+        ("2024-01-01 18:00:00", 12, 5.0), ("2024-01-04 03:00:00", 13, 2.0)]
+    assert "Join" not in runs._jdf.queryExecution().executedPlan().toString()
+    stuck = stuck_readings(obs.unionByName(obs))
+    assert stuck.count() == 25 and "SortMergeJoin" not in stuck._jdf.queryExecution().executedPlan().toString()
