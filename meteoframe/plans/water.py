@@ -92,17 +92,24 @@ def soil_water_balance(unified: DataFrame, stations: DataFrame, capacity: float
 def rain_totals(obs: DataFrame, hours: Sequence[int] = RAIN_HOURS) -> DataFrame:
     """``Station_ID, date, hours, total``: rain of the last hours at each reading, up to a day.
 
-    Each reading also goes to the next day, whose first totals need it. So the ordered work
-    runs per station and day, also for a station with a large share of all readings.
+    A total is the difference of two running sums, so its cost does not depend on how many
+    readings its hours hold. The ordered work runs per station and month; readings of a
+    month's last day also go to the next month, whose first totals need them.
     """
-    rain = (latest_versions(obs).select(STATION_ID, READING_TIME, nan_to_null("precip").alias("precip"))
-            .filter("precip >= 0").withColumn("own", utc_date(READING_TIME)))
-    spread = rain.select("*", F.explode(F.array("own", F.date_add("own", 1))).alias(DATE),
-                         F.unix_micros(READING_TIME).alias("at"))
-    day = Window.partitionBy(STATION_ID, DATE).orderBy("at")
-    totals = [F.struct(F.lit(h).alias("hours"), F.sum("precip").over(day.rangeBetween(1 - h * 3_600_000_000, 0)).alias("total"))
+    amount = nan_to_null("precip")
+    # Decimals make the sums exact; no gauge reads more than they hold (1e19 mm).
+    rain = (latest_versions(obs)
+            .select(STATION_ID, READING_TIME, amount.try_cast("decimal(28,9)").alias("precip"), amount.alias("real"))
+            .filter("real >= 0").withColumn(DATE, utc_date(READING_TIME)))
+    own, following = F.trunc(DATE, "month"), F.trunc(F.date_add(DATE, 1), "month")
+    spread = rain.select(STATION_ID, DATE, "precip", own.alias("own"), F.unix_micros(READING_TIME).alias("at"),
+                         F.explode(F.array_distinct(F.array(own, following))).alias("month"))
+    month = Window.partitionBy(STATION_ID, "month").orderBy("at")
+    summed = spread.withColumn("sum", F.sum("precip").over(month.rangeBetween(Window.unboundedPreceding, 0)))
+    before = lambda h: F.max("sum").over(month.rangeBetween(Window.unboundedPreceding, -h * 3_600_000_000))
+    totals = [F.struct(F.lit(h).alias("hours"), (F.col("sum") - F.coalesce(before(h), F.lit(0))).cast("double").alias("total"))
               for h in hours]
-    return (spread.withColumn("totals", F.array(*totals)).filter(F.col(DATE) == F.col("own"))
+    return (summed.withColumn("totals", F.array(*totals)).filter(F.col("month") == F.col("own"))
             .select(STATION_ID, DATE, F.inline("totals")))
 
 

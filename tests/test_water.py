@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -64,3 +65,14 @@ def test_rain_is_summed_over_the_hours_before_a_reading(spark):
     assert found["A", 24].level_100y == pytest.approx(7 + 3.13668 * 4.24264, abs=1e-3)
     assert tuple(found["B", 6])[2:] == (1, 0.0, None, None)
     assert not any(station == "DRY" for station, _ in found)
+
+
+def test_rain_totals_cross_months_and_add_each_reading_once(spark):
+    totals = water.rain_totals(subdaily_obs(spark, [
+        ("S", "2024-01-31 12:00", None, 1.0), ("S", "2024-01-31 12:01", None, 2.0), ("S", "2024-02-01 12:00", None, 4.0)]))
+    got = {(str(r.date), r.hours): r.total for r in totals.groupBy("date", "hours").agg({"total": "max"}).toDF("date", "hours", "total").collect()}
+    assert got == {("2024-01-31", 1): 3.0, ("2024-01-31", 6): 3.0, ("2024-01-31", 24): 3.0,
+                   ("2024-02-01", 1): 4.0, ("2024-02-01", 6): 4.0, ("2024-02-01", 24): 6.0}
+    # A frame that slides would add up its readings anew for each row.
+    frames = re.findall(r"RangeFrame, ([^,]+),", totals._jdf.queryExecution().analyzed().toString())
+    assert frames and set(frames) == {"unboundedpreceding$()"}
