@@ -279,3 +279,26 @@ def test_nearest_vectors_of_a_small_table(spark, sf_medium):
         order = np.argsort(-known @ known[q])
         shares.append(len(found[ids[q]] & set(ids[order[order != q][:20]].tolist())) / 20)
     assert np.mean(shares) >= 0.93
+
+
+def test_remembered_units_are_encoded_again_only_after_they_were_forgotten():
+    from meteoframe.llm.token_ids import RememberedUnits
+
+    asked = []
+
+    def encode(units):
+        asked.extend(units)
+        return [list(range(int(u), int(u) + int(u) % 4)) for u in units]
+
+    units = RememberedUnits(encode, limit=3)
+
+    def ids_of(*numbers):
+        starts, lengths = units.find(np.array(numbers, np.uint64), lambda places: [str(numbers[i]) for i in places])
+        return [units.ids[a:a + n].tolist() for a, n in zip(starts, lengths)]
+
+    assert ids_of(2, 4, 7) == [[2, 3], [], [7, 8, 9]]
+    assert ids_of(1, 4, 5, 7, 9) == [[1], [], [5], [7, 8, 9], [9]] and asked == ["2", "4", "7", "1", "5", "9"]
+    assert ids_of(3, 7) == [[3, 4, 5], [7, 8, 9]] and len(units.hashes) == 7
+    # More than twice the limit are known now: the three that were met last stay.
+    assert ids_of(2, 3, 7) == [[2, 3], [3, 4, 5], [7, 8, 9]] and asked[6:] == ["3", "2"]
+    assert len(units.hashes) == 4
