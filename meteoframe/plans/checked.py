@@ -6,16 +6,19 @@ they reject is stored with its reasons, so a user can see why a value is missing
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteoframe.functions.numeric import is_measured, nan_to_null
+from meteoframe.operators.joins import broadcast_if_small
 from meteoframe.operators.merge import latest_versions
 from meteoframe.operators.rollup import with_local_date
 from meteoframe.plans.quality import reason_list
 from meteoframe.plans.series import daily_completeness, spike_readings, stuck_readings
 from meteoframe.plans.unify import build_unified, daily_measures
-from meteoframe.schemas import DATE, GHCN_ID, READING_TIME, STATION_ID
+from meteoframe.schemas import DATE, GHCN_ID, READING_TIME, RECEIVED_AT, STATION_ID
 from meteoframe.session import scratch_path
 from meteoframe.sources.store import StoreLayout, read_observations
 from meteoframe.sources.tables import read_table
@@ -33,14 +36,14 @@ def _impossible(value: str) -> Column:
 
 
 def judged_readings(obs: DataFrame, subdaily_meta: DataFrame) -> DataFrame:
-    """The current version of every reading with the reasons against its values.
+    """Every reading with the reasons against its values; ``obs`` holds one version of each.
 
     ``air_temp_reasons`` and ``precip_reasons`` concern one value, ``row_reasons`` the reading.
     """
-    spikes = spike_readings(obs).select(STATION_ID, READING_TIME, F.lit(True).alias("spike"))
-    stuck = stuck_readings(obs).withColumn("stuck", F.lit(True))
-    complete = daily_completeness(obs, subdaily_meta).select(STATION_ID, DATE, "completeness")
-    rows = with_local_date(latest_versions(obs), subdaily_meta)
+    spikes = broadcast_if_small(spike_readings(obs).select(STATION_ID, READING_TIME, F.lit(True).alias("spike")))
+    stuck = broadcast_if_small(stuck_readings(obs).withColumn("stuck", F.lit(True)))
+    complete = broadcast_if_small(daily_completeness(obs, subdaily_meta).select(STATION_ID, DATE, "completeness"))
+    rows = with_local_date(obs, subdaily_meta)
     return (rows.join(spikes, [STATION_ID, READING_TIME], "left").join(stuck, [STATION_ID, READING_TIME], "left")
             .join(complete, [STATION_ID, DATE], "left")
             .select(STATION_ID, READING_TIME, DATE, nan_to_null("air_temp").alias("air_temp"), nan_to_null("precip").alias("precip"),
@@ -72,7 +75,9 @@ def _rejected(judged: DataFrame, network: str, station: str, instant: Column, me
     values = F.array(*(F.struct(F.lit(m).alias("measure"), F.col(m).alias("value"),
                                 F.concat(f"{m}_reasons", whole).alias("reasons")) for m in measures))
     bad = F.filter(values, lambda v: v["value"].isNotNull() & (F.size(v["reasons"]) > 0))
-    return judged.select(F.lit(network).alias("network"), F.col(station).alias("station"),
+    # Most rows have no reason at all and need no list of their values.
+    doubted = reduce(Column.__or__, (F.size(c) > 0 for c in judged.columns if c.endswith("_reasons")))
+    return judged.filter(doubted).select(F.lit(network).alias("network"), F.col(station).alias("station"),
                          instant.cast("timestamp").alias("instant"), DATE, F.inline(bad))
 
 
@@ -84,8 +89,12 @@ def build_checked_unified(subdaily_obs: DataFrame, subdaily_meta: DataFrame, dai
     reasons. A day whose values are all rejected keeps its row.
     """
     spark, layout = subdaily_obs.sparkSession, StoreLayout(root)
+    # Every check looks at the current versions, so these are worked out once.
+    latest_versions(subdaily_obs).select(STATION_ID, READING_TIME, "air_temp", "precip", RECEIVED_AT) \
+        .write.parquet(layout.path("current_readings"))
+    current = spark.read.parquet(layout.path("current_readings"))
     # The judged tables feed both the record and the rejects, so they are stored first.
-    judged_readings(subdaily_obs, subdaily_meta).write.parquet(layout.path("judged_readings"))
+    judged_readings(current, subdaily_meta).write.parquet(layout.path("judged_readings"))
     judged_daily(daily_obs).write.parquet(layout.path("judged_daily"))
     readings, daily = (spark.read.parquet(layout.path(n)) for n in ("judged_readings", "judged_daily"))
     checked = [m.removesuffix("_reasons") for m in daily.columns if m.endswith("_reasons")]

@@ -23,7 +23,7 @@ from meteoframe.operators.joins import broadcast_if_small
 from meteoframe.operators.merge import latest_values
 from meteoframe.operators.rollup import ZONE, exact_sum, with_local_date
 from meteoframe.operators.sequence import runs, with_neighbors
-from meteoframe.schemas import DATE, READING_TIME, STATION_ID
+from meteoframe.schemas import DATE, READING_TIME, RECEIVED_AT, STATION_ID
 from meteoframe.sources.tables import read_table
 
 HOUR_MICROS = 3_600_000_000
@@ -56,6 +56,18 @@ def readings_by_instant(obs: DataFrame) -> DataFrame:
     return latest_values(obs, "air_temp")
 
 
+def _current_by_day(readings: DataFrame) -> DataFrame:
+    """One air_temp per station, ``day`` and instant, by the rule of ``readings_by_instant``.
+
+    The sort that finds it also serves later windows over a station's day in order of time.
+    """
+    versions = Window.partitionBy(STATION_ID, "day").orderBy(READING_TIME, RECEIVED_AT, "air_temp")
+    at, following = F.col(READING_TIME), F.col("_following")
+    return (readings.withColumn("_following", F.lead(READING_TIME).over(versions))
+            .filter(at.isNotNull() & (following.isNull() | (following > at)))
+            .select(STATION_ID, "day", READING_TIME, "air_temp"))
+
+
 def reading_gaps(obs: DataFrame, min_hours: float = GAP_HOURS) -> DataFrame:
     """Silences longer than ``min_hours`` between consecutive distinct instants."""
     instants = obs.select(STATION_ID, READING_TIME).distinct()
@@ -68,11 +80,24 @@ def reading_gaps(obs: DataFrame, min_hours: float = GAP_HOURS) -> DataFrame:
 
 def reporting_intervals(instants: DataFrame) -> DataFrame:
     """Each station's usual interval: the most common gap between consecutive instants
-    (ties to the smallest), in microseconds."""
-    paired = with_neighbors(instants, [STATION_ID], READING_TIME)
-    step = F.unix_micros(f"next_{READING_TIME}") - F.unix_micros(READING_TIME)
-    counts = (paired.filter(F.col(f"next_{READING_TIME}").isNotNull())
-              .groupBy(STATION_ID, step.alias("_step")).agg(F.count(F.lit(1)).alias("_n")))
+    (ties to the smallest), in microseconds.
+
+    Gaps within a UTC day are counted there; then only the first and last instant of each day
+    are needed for the gaps between days.
+    """
+    gap = lambda later, earlier: F.unix_micros(later) - F.unix_micros(earlier)
+    in_day = Window.partitionBy(STATION_ID, "day").orderBy(READING_TIME)
+    per_day = (instants.select(STATION_ID, READING_TIME, utc_date(READING_TIME).alias("day"))
+               .withColumn("_step", gap(F.col(READING_TIME), F.lag(READING_TIME).over(in_day)))
+               .groupBy(STATION_ID, "day", "_step").agg(
+                   F.count(F.lit(1)).alias("_n"), F.min(READING_TIME).alias("_first"), F.max(READING_TIME).alias("_last"))
+               .withColumn("_last", F.max("_last").over(Window.partitionBy(STATION_ID, "day"))))
+    # A day's first instant has no step yet; only these rows are ordered over a station's days.
+    over_days = Window.partitionBy(STATION_ID, "_inside").orderBy("day")
+    counts = (per_day.withColumn("_inside", F.when(F.col("_step").isNotNull(), F.col("day")))
+              .withColumn("_step", F.coalesce("_step", gap(F.col("_first"), F.lag("_last").over(over_days))))
+              .filter(F.col("_step").isNotNull())
+              .groupBy(STATION_ID, "_step").agg(F.sum("_n").alias("_n")))
     return counts.groupBy(STATION_ID).agg(
         F.max_by("_step", F.struct("_n", (-F.col("_step")).alias("_neg"))).alias("interval_micros"))
 
@@ -148,7 +173,7 @@ def stuck_sensor_runs(obs: DataFrame, min_readings: int = STUCK_MIN_READINGS) ->
     air = F.col("air_temp")
     same = lambda before: F.coalesce(is_measured(air) & (air == before), F.lit(False))
     in_day = Window.partitionBy(STATION_ID, "day").orderBy(READING_TIME)
-    pieces = (readings_by_instant(obs).select(STATION_ID, READING_TIME, "air_temp", utc_date(READING_TIME).alias("day"))
+    pieces = (_current_by_day(obs.select(STATION_ID, READING_TIME, RECEIVED_AT, "air_temp", utc_date(READING_TIME).alias("day")))
               .withColumn("starts", (~same(F.lag("air_temp").over(in_day))).cast("long"))
               .withColumn("run", F.sum("starts").over(in_day))
               .groupBy(STATION_ID, "day", "run").agg(
@@ -180,16 +205,26 @@ def stuck_readings(obs: DataFrame, min_readings: int = STUCK_MIN_READINGS) -> Da
 
 def spike_readings(obs: DataFrame, delta: float = SPIKE_DELTA,
                    window_hours: float = SPIKE_NEIGHBOUR_HOURS) -> DataFrame:
-    """Readings that jump away from both close neighbours by more than ``delta``."""
-    readings = (readings_by_instant(obs).filter(is_measured("air_temp"))
-                .select(STATION_ID, READING_TIME, "air_temp"))
-    paired = with_neighbors(readings, [STATION_ID], READING_TIME, ["air_temp"])
+    """Readings that jump away from both close neighbours by more than ``delta``.
+
+    A reading is sent to every UTC day that lies within ``window_hours`` of it, so each day
+    holds all neighbours that can matter to its readings.
+    """
+    reach, t = int(window_hours * HOUR_MICROS), F.unix_micros(READING_TIME)
+    days = F.sequence(utc_date(F.timestamp_micros(t - reach)), utc_date(F.timestamp_micros(t + reach)))
+    readings = _current_by_day(obs.select(STATION_ID, READING_TIME, RECEIVED_AT, "air_temp", F.explode(days).alias("day")))
+    in_day = Window.partitionBy(STATION_ID, "day").orderBy(READING_TIME)
+    row = F.struct(READING_TIME, "air_temp")
+    paired = (readings.filter(is_measured("air_temp"))
+              .select("*", F.lag(row).over(in_day).alias("prev"), F.lead(row).over(in_day).alias("next"))
+              .filter(F.col("day") == utc_date(READING_TIME)))
     air = F.col("air_temp")
-    near_prev = hours_between(READING_TIME, f"prev_{READING_TIME}") <= window_hours
-    near_next = hours_between(f"next_{READING_TIME}", READING_TIME) <= window_hours
-    jump = (F.abs(air - F.col("prev_air_temp")) > delta) & (F.abs(air - F.col("next_air_temp")) > delta)
+    near_prev = hours_between(READING_TIME, f"prev.{READING_TIME}") <= window_hours
+    near_next = hours_between(f"next.{READING_TIME}", READING_TIME) <= window_hours
+    jump = (F.abs(air - F.col("prev.air_temp")) > delta) & (F.abs(air - F.col("next.air_temp")) > delta)
     return (paired.filter(near_prev & near_next & jump)
-            .select(STATION_ID, READING_TIME, "air_temp", "prev_air_temp", "next_air_temp"))
+            .select(STATION_ID, READING_TIME, "air_temp", F.col("prev.air_temp").alias("prev_air_temp"),
+                    F.col("next.air_temp").alias("next_air_temp")))
 
 
 def storm_events(obs: DataFrame, dry_hours: float = STORM_GAP_HOURS) -> DataFrame:

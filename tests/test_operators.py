@@ -15,7 +15,7 @@ from meteoframe.operators.graph import connected_components
 from meteoframe.operators.rank import top_ranked
 from meteoframe.operators.sequence import with_neighbors, with_running_sum
 from meteoframe.operators.spatial import nearest, pairs_within
-from tests.frames import subdaily_obs
+from tests.frames import sorted_rows, subdaily_obs, ts
 
 UTC = dt.timezone.utc
 
@@ -152,3 +152,19 @@ def test_stuck_runs_go_on_over_midnight_without_a_join(spark):
     assert "Join" not in runs._jdf.queryExecution().executedPlan().toString()
     stuck = stuck_readings(obs.unionByName(obs))
     assert stuck.count() == 25 and "SortMergeJoin" not in stuck._jdf.queryExecution().executedPlan().toString()
+
+
+def test_spikes_and_intervals_look_over_midnight_without_a_join(spark):
+    from meteoframe.plans.series import reporting_intervals, spike_readings
+
+    obs = subdaily_obs(spark, [
+        ("S", "2024-01-01 22:30", 1.0, None), ("S", "2024-01-02 00:00", 20.0, None), ("S", "2024-01-02 00:30", None, None),
+        ("S", "2024-01-02 01:30", 2.0, None), ("S", "2024-01-02 23:30", 30.0, None), ("S", "2024-01-03 01:00", 3.0, None),
+        ("S", "2024-01-03 01:00", 40.0, None, "2024-01-04 00:00"), ("S", "2024-01-03 02:30", 4.0, None)])
+    spikes = spike_readings(obs)
+    assert sorted_rows(spikes, "Date_Time_Local", "air_temp", "prev_air_temp", "next_air_temp") == [
+        (ts("2024-01-02 00:00").replace(tzinfo=None), 20.0, 1.0, 2.0)]
+    intervals = reporting_intervals(obs)
+    assert [tuple(r) for r in intervals.collect()] == [("S", 90 * 60 * 1_000_000)]
+    for found in (spikes, intervals):
+        assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
