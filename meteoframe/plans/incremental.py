@@ -10,6 +10,8 @@ store as it was and can simply be run again.
   order, and applying a batch twice changes nothing. A few readings for a large month are
   stored beside it and merged when read, until they are as many as the month's own rows; so a
   late reading does not cost a rewrite of its month.
+* ``add_readings`` takes small batches that keep coming for the same months. It stores them beside
+  the rows of their month, so that the cost of a reading does not grow with the number of batches.
 * ``refresh_unified`` recomputes the unified station-days touched by late or new readings and
   replaces the months that hold them.
 """
@@ -34,8 +36,14 @@ MONTH_PARTITION = "obs_month"
 YEAR_PARTITION = "obs_year"
 #: The one table of a keyed store.
 ROWS = "rows"
-#: Tasks that the readings of one month are dealt to when it is written.
+#: Tasks that the readings of one month are dealt to when it is written, and when it is read:
+#: more, as even tasks matter there and no files come of them.
 MONTH_SLOTS = 8
+READ_SLOTS = 256
+#: Arriving batches that a month collects before its readings are merged in the store.
+BATCHES_BESIDE = 64
+#: From this many new readings on, a month may get a file from each task that holds some.
+ROWS_FOR_FILES = 20_000
 
 
 # --- loading newly arrived station files -----------------------------------------------
@@ -87,9 +95,9 @@ def merge_batch(spark: SparkSession, root: str, batch: DataFrame, partition: str
         store.publish(replaced=[stage_merge(store, batch, partition, touched, merge)])
 
 
-def _current_readings(rows: DataFrame) -> DataFrame:
+def _current_readings(rows: DataFrame, slots: int = MONTH_SLOTS) -> DataFrame:
     """The current version of every reading, after one shuffle that also places rows for writing."""
-    slot = F.pmod(F.xxhash64(STATION_ID, READING_TIME), F.lit(MONTH_SLOTS))
+    slot = F.pmod(F.xxhash64(STATION_ID, READING_TIME), F.lit(slots))
     dealt = rows.withColumn("_slot", slot).repartition(MONTH_PARTITION, "_slot")
     return latest_versions(dealt, keys=(MONTH_PARTITION, STATION_ID, READING_TIME, "_slot")).drop("_slot")
 
@@ -112,6 +120,28 @@ def upsert_subdaily(spark: SparkSession, root: str, batch: DataFrame) -> None:
                   added=[replace(written, parts=tuple(p for p in written.parts if p in beside))])
 
 
+def add_readings(spark: SparkSession, root: str, batch: DataFrame) -> None:
+    """``upsert_subdaily`` for one of many small batches, such as those of a stream.
+
+    Readings of a month that the store already has are written beside it as they are, without a
+    shuffle, and merged when read. Once a month has collected ``BATCHES_BESIDE`` batches, and for
+    months that are new, ``upsert_subdaily`` takes them. Adding a batch twice changes nothing.
+    """
+    batch = batch.withColumn(MONTH_PARTITION, F.trunc(utc_date(READING_TIME), "month"))
+    store = VersionedStore(spark, root)
+    runs = store.tables().get(ROWS, {"parts": {}})["parts"]
+    new = {month: n for month, n in batch.groupBy(MONTH_PARTITION).count().collect()}
+    beside = {m: n for m, n in new.items() if 0 < len(runs.get(f"{MONTH_PARTITION}={m}", [])) <= BATCHES_BESIDE}
+    large = [m for m, n in beside.items() if n >= ROWS_FOR_FILES]
+    written = [store.write(ROWS, batch.filter(F.col(MONTH_PARTITION).isin(months)), MONTH_PARTITION, gathered)
+               for months, gathered in ((large, True), (list(beside.keys() - large), False)) if months]
+    if written:
+        store.publish(added=written)
+    rest = list(new.keys() - beside.keys())
+    if rest:
+        upsert_subdaily(spark, root, batch.filter(F.col(MONTH_PARTITION).isin(rest)))
+
+
 def upsert_daily(spark: SparkSession, root: str, batch: DataFrame,
                  measures: Sequence[str] = DAILY_MEASURES) -> None:
     """Merges daily-network rows into the store at ``root``, keyed by station and date.
@@ -131,7 +161,7 @@ def read_keyed_store(spark: SparkSession, root: str) -> DataFrame:
     # Only readings are stored beside the rows that they update.
     waiting = [part for part, runs in parts.items() if len(runs) > 1]
     rows = store.read(ROWS) if not waiting else store.read(ROWS, parts.keys() - waiting).unionByName(
-        _current_readings(store.read(ROWS, waiting)))
+        _current_readings(store.read(ROWS, waiting), READ_SLOTS))
     return rows.drop(MONTH_PARTITION, YEAR_PARTITION)
 
 

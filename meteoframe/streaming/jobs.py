@@ -34,7 +34,7 @@ from meteoframe.functions.time import (
     next_local_midnight,
 )
 from meteoframe.operators.rollup import ZONE, station_zones
-from meteoframe.plans.incremental import upsert_subdaily
+from meteoframe.plans.incremental import add_readings
 from meteoframe.schemas import DATE, DEFAULT_ZONE, READING_TIME, RECEIVED_AT, STATION_ID
 from meteoframe.sources.files import matching_paths
 from meteoframe.sources.tables import read_table
@@ -138,7 +138,7 @@ def ingest_stream(stream: DataFrame, store: str, checkpoint: str) -> StreamingQu
     spark = stream.sparkSession
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_subdaily(spark, store, batch)
+        add_readings(spark, store, batch)
 
     return _start(stream, merge, checkpoint, f"ingest-{uuid.uuid4().hex[:8]}")
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from meteoframe.plans import incremental
 from meteoframe.streaming import jobs
 from tests.frames import SUBDAILY_META_SCHEMA, d, frame, sorted_rows, subdaily_obs, ts
 
@@ -79,3 +80,21 @@ def test_a_micro_batch_is_read_once(spark, scratch):
 
     jobs._add_batch(spark, f"{scratch}/days", 0, rows.mapInPandas(count, rows.schema), jobs.DAY_PARTIALS)
     assert seen.value == 3 and jobs.read_daily_rollup(spark, f"{scratch}/days").count() == 3
+
+
+def test_ingested_readings_are_not_written_again_with_each_batch(spark, scratch, monkeypatch):
+    def ingest(day, air):
+        rows = [("A", f"2024-01-{day:02} 00:00", air, None), ("A", "2024-01-31 00:00", air, None, f"2024-02-{day:02} 00:00")]
+        subdaily_obs(spark, rows).coalesce(1).write.mode("append").parquet(f"{scratch}/incoming")
+        jobs.ingest_stream(jobs.reading_stream(spark, f"{scratch}/incoming"), store, f"{scratch}/state").awaitTermination()
+
+    store = f"{scratch}/store"
+    read = lambda: [r.air_temp for r in incremental.read_keyed_store(spark, store).orderBy("Date_Time_Local").collect()]
+    runs = lambda: len(incremental.VersionedStore(spark, store).tables()["rows"]["parts"]["obs_month=2024-01-01"])
+    for day in (1, 2, 3, 4):
+        ingest(day, float(day))
+    assert read() == [1.0, 2.0, 3.0, 4.0, 4.0]
+    assert spark.read.parquet(f"{store}/rows").count() == 8
+    monkeypatch.setattr(incremental, "BATCHES_BESIDE", 3)
+    ingest(5, 5.0)
+    assert runs() == 1 and read() == [1.0, 2.0, 3.0, 4.0, 5.0, 5.0]
