@@ -22,6 +22,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,8 +32,9 @@ from meteoframe.sources.tables import read_table
 SPACE = "▁"
 
 
-#: Bytes of text whose distinct words are split at once.
-SPLIT_BYTES = 1 << 20
+#: Bytes of text whose distinct words are split at once, and of ids that are decoded at once.
+#: A split takes some 50 times as much memory.
+SPLIT_BYTES = 1 << 19
 
 
 def _processor(model: bytes):
@@ -89,7 +91,7 @@ class Pieces:
                 node = children[node][code]
             piece[node], score[node], length[node] = i, value, len(word)
         n = len(children)
-        self.goto = np.zeros((n, len(used) + 1), np.int32)
+        self.goto = np.zeros((n, len(used) + 1), np.min_scalar_type(n))
         # ends: the longest piece that ends at a node, as a node; shorter: the next one after it.
         fail, ends, self.shorter = [0] * n, np.zeros(n, np.int32), np.zeros(n, np.int32)
         queue = [0]
@@ -206,18 +208,33 @@ def encode_pieces(docs: DataFrame, model: bytes, text: str = "text") -> DataFram
     return docs.withColumn(text, spaced).mapInArrow(encode, schema)
 
 
+def _parts(batch: pa.RecordBatch, max_bytes: int) -> Iterator[pa.RecordBatch]:
+    """``batch`` in slices whose ``ids`` have about ``max_bytes``; a longer row is not cut."""
+    sizes = pc.fill_null(pc.binary_length(batch.column("ids")), 0).to_numpy(zero_copy_only=False)
+    part = np.cumsum(sizes, dtype=np.int64) // max_bytes
+    edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(batch)]
+    for first, last in zip(edges, edges[1:]):
+        yield batch.slice(first, last - first)
+
+
+def decoded_batches(batches: Iterator[pa.RecordBatch], model: bytes, text: str) -> Iterator[pa.RecordBatch]:
+    """Slices of ``batches`` with the text of their ``ids``, so that few texts are held at once."""
+    written = written_pieces(model)
+    for batch in batches:
+        for part in _parts(batch, SPLIT_BYTES):
+            texts = [None if ids is None else b"".join([written[i] for i in np.frombuffer(ids, "<u4").tolist()])[1:]
+                     .decode("utf-8", "replace") for ids in part.column("ids").to_pylist()]
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())],
+                                             names=[*part.schema.names, text])
+
+
 def decode_pieces(encoded: DataFrame, model: bytes, text: str = "text") -> DataFrame:
     """``encoded`` with the text that its ``ids`` stand for."""
     shared = encoded.sparkSession.sparkContext.broadcast(model)
     encoded = encoded.drop(text)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        written = written_pieces(shared.value)
-        for batch in batches:
-            texts = [None if ids is None else b"".join([written[i] for i in np.frombuffer(ids, "<u4").tolist()])[1:]
-                     .decode("utf-8", "replace") for ids in batch.column("ids").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
-                                             names=[*batch.schema.names, text])
+        return decoded_batches(batches, shared.value, text)
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema.fields)
     return encoded.mapInArrow(decode, f"{fields}, `{text}` string")

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from meteoframe.llm import jaccard_join, line_dedup, packing, piece_encoding, repetition_rules, substring_dedup, token_files
 from meteoframe.llm.language_id import fit_language_model, with_language
 from meteoframe.llm.quality_neighbours import fit_neighbour_model, with_quality
+from meteoframe.llm.text_arrays import text_chunks
 from meteoframe.llm.token_ids import read_tokenizer
 from meteoframe.llm.vector_search import Index, nearest_vectors
 
@@ -162,6 +165,29 @@ def test_pieces_decode_to_the_same_text(spark):
     assert [r["text"] for r in found.orderBy("doc_id").collect()] == texts
 
 
+def test_memory_for_pieces_does_not_grow_with_the_batch():
+    model = piece_encoding.read_model("piece_bpe_32k.model")
+    pieces = piece_encoding.pieces_of(model)
+    assert pieces.goto.nbytes < 32 << 20
+    rng = random.Random(12)
+    texts = [" " + " ".join(f"w{rng.randrange(10**6)}" for _ in range(1000)) for _ in range(500)]
+    ids = []
+    for _, chunk in text_chunks(pa.record_batch({"text": texts}), max_bytes=piece_encoding.SPLIT_BYTES):
+        found, before = pieces.encode(chunk)
+        ids += [found[a:b].astype("<u4").tobytes() for a, b in zip(before, before[1:])]
+    batch, row = pa.record_batch({"ids": [None, *ids, b""]}), 0
+    expected = [None, *(t[1:] for t in texts), ""]
+    piece_encoding.written_pieces(model)
+    tracemalloc.start()
+    for part in piece_encoding.decoded_batches(iter([batch]), model, "text"):
+        assert part.column("text").to_pylist() == expected[row:row + len(part)]
+        row += len(part)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert row == len(expected)
+    assert most < batch.nbytes / 4
+
+
 def test_classifiers_on_held_out_texts_and_without_any(spark, sf_medium):
     docs = spark.read.parquet(f"{sf_medium}/documents.parquet")
     labels = spark.read.parquet(f"{sf_medium}/labels.parquet").select("doc_id", "quality")
